@@ -49,5 +49,5 @@ def frame_header_reason(value: str | Column) -> Column:
 def frame(schema_id_value: int | Column, payload: str | Column) -> Column:
     """Prefix an encoded body with byte 0 and a 4-byte big-endian schema id."""
     sid = schema_id_value if isinstance(schema_id_value, Column) else F.lit(int(schema_id_value))
-    header_hex = F.concat(F.lit("00"), F.lpad(F.hex(sid.cast("bigint") & F.lit(0xFFFFFFFF)), 8, "0"))
+    header_hex = F.concat(F.lit("00"), F.lpad(F.hex(sid.cast("bigint").bitwiseAND(F.lit(0xFFFFFFFF))), 8, "0"))
     return F.concat(F.unhex(header_hex), _col(payload))

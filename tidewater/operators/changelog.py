@@ -158,7 +158,7 @@ def with_tombstones(events: DataFrame, on: bool = True) -> DataFrame:
     exploded = events.withColumn("seq", F.explode(seqs))
     is_t = F.col("seq") == 1
     out = exploded.withColumn("tombstone", is_t)
-    for c in events.columns:
-        if c not in ("key_id", "tombstone"):
+    for c in ("before", "after", "source", "op", "ts_ms"):
+        if c in events.columns:
             out = out.withColumn(c, F.when(~is_t, F.col(c)))
     return out.withColumn("seq", F.col("seq").cast("int"))

@@ -59,12 +59,22 @@ def stream_records(
     reader = spark.readStream.schema(RECORD_SCHEMA).format(fmt)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    df = reader.load(path)
+    df = reader.load(path) if not path.endswith("." + fmt) else _stream_table_file(reader, path)
     if topics is not None:
         df = df.where(F.col("topic").isin(list(topics)))
     return df
 
 
+def _stream_table_file(reader, path: str) -> DataFrame:
+    """Stream a table stored as one ``name.parquet`` file or folder.
+
+    The file source wants a folder; a one-name glob under the parent folder
+    (set as ``basePath``) reads the same data either way.
+    """
+    parent, name = path.rstrip("/").rsplit("/", 1)
+    return reader.option("basePath", parent).load(f"{parent}/{name[:-1]}[{name[-1]}]")
+
+
 def distinct_records(df: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset): verbatim copies count once."""
     return df.dropDuplicates(POSITION)
