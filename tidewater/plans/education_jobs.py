@@ -278,3 +278,38 @@ def change_events_avro_publish(spark: SparkSession, data_dir: str, partitions: i
     return publish(framed, TOPIC, partitions, ["__stage", "id", "seq"]).select(
         "id", "op", "tombstone", "key", "value", "topic", "partition", "offset"
     )
+
+
+# ------------------------------------------------------------------ reference SQL (DuckDB)
+
+ROWS_PER_CAPTURE_SQL = """
+SELECT snapshot_ts, count(*) AS rows FROM education_snapshots GROUP BY snapshot_ts
+"""
+
+FIRST_ROWS_OF_LATEST_CAPTURE_SQL = """
+SELECT * FROM education_snapshots
+WHERE snapshot_ts = (SELECT max(snapshot_ts) FROM education_snapshots)
+ORDER BY id LIMIT 5
+"""
+
+STORED_TABLE_SQL = """
+SELECT * FROM education_snapshots
+"""
+
+LAST_WRITTEN_CAPTURE_SQL = """
+SELECT * FROM education_snapshots
+WHERE snapshot_ts = (SELECT max(snapshot_ts) FROM education_snapshots)
+"""
+
+DIFF_EVENTS_WITH_TOMBSTONES_SQL = """
+WITH o AS (SELECT * EXCLUDE (snapshot_ts) FROM education_snapshots WHERE CAST(snapshot_ts AS DATE) = DATE '2026-09-15'),
+     n AS (SELECT * EXCLUDE (snapshot_ts) FROM education_snapshots WHERE CAST(snapshot_ts AS DATE) = DATE '2026-10-15'),
+     ev AS (
+       SELECT coalesce(o.id, n.id) AS key_id,
+              CASE WHEN o.id IS NULL THEN 'c' WHEN n.id IS NULL THEN 'd' ELSE 'u' END AS op
+       FROM o FULL OUTER JOIN n ON o.id = n.id
+       WHERE o.id IS NULL OR n.id IS NULL OR o IS DISTINCT FROM n)
+SELECT key_id, 0 AS seq, op, false AS tombstone FROM ev
+UNION ALL
+SELECT key_id, 1 AS seq, NULL AS op, true AS tombstone FROM ev WHERE op = 'd'
+"""

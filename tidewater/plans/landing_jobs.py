@@ -124,3 +124,13 @@ def zip_csv_ingest(spark: SparkSession, data_dir: str, require_csv: bool = False
 def landing_zip_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every CSV member of every landed ZIP archive into its own table and report each outcome."""
     return P.load_zip_files(spark, landing(spark, data_dir), work_dir(spark, "landing-zip"))
+
+
+# ------------------------------------------------------------------ reference SQL (DuckDB)
+
+TABLE_NAMES_FROM_PATHS_SQL = """
+WITH f AS (SELECT path, regexp_extract(path, '([^/]*)$', 1) AS name FROM landing_files),
+     s AS (SELECT path, CASE WHEN regexp_matches(name, '^.+\\.[^.]*$')
+                             THEN regexp_replace(name, '\\.[^.]*$', '') ELSE name END AS stem FROM f)
+SELECT path, stem, 'kaggle_' || translate(lower(stem), ' -', '__') AS table_name FROM s
+"""

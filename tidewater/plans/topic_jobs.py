@@ -430,3 +430,73 @@ def decimal_as_string(spark: SparkSession, data_dir: str) -> DataFrame:
     return p.select("partition", "offset", text.alias("sleep_hours_text")).select(
         "partition", "offset", "sleep_hours_text", exact_decimal(F.col("sleep_hours_text")).alias("sleep_hours")
     )
+
+
+# ------------------------------------------------------------------ reference SQL (DuckDB)
+
+OFFSETS_PER_PARTITION_SQL = """
+WITH d AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM topic_records)
+SELECT topic, "partition", count(*) AS records, min("offset") AS min_offset, max("offset") AS max_offset,
+       max("offset") - min("offset") + 1 - count(*) AS gaps,
+       count(*) FILTER (WHERE value IS NULL) AS tombstones,
+       min("timestamp") AS first_ts, max("timestamp") AS last_ts
+FROM d GROUP BY topic, "partition"
+"""
+
+WIRE_FRAME_PARTS_SQL = """
+SELECT topic, "partition", "offset",
+       CASE WHEN octet_length(value) >= 1 THEN ('0x' || substr(hex(value), 1, 2))::INTEGER END AS magic,
+       CASE WHEN octet_length(value) >= 5 THEN
+         (CASE WHEN ('0x' || substr(hex(value), 3, 8))::BIGINT >= 2147483648
+               THEN ('0x' || substr(hex(value), 3, 8))::BIGINT - 4294967296
+               ELSE ('0x' || substr(hex(value), 3, 8))::BIGINT END)::INTEGER END AS schema_id,
+       CASE WHEN octet_length(value) >= 5 THEN unhex(substr(hex(value), 11)) END AS body,
+       coalesce(octet_length(value) >= 5 AND substr(hex(value), 1, 2) = '00', false) AS framed
+FROM topic_records WHERE value IS NOT NULL
+"""
+
+FIRST_POSITION_PER_MESSAGE_SQL = """
+WITH p AS (
+  SELECT topic, "partition", "offset", count(*) AS n, any_value(key) AS key, any_value(value) AS value
+  FROM topic_records GROUP BY topic, "partition", "offset")
+SELECT topic, "partition", min("offset") AS "offset", sum(n)::BIGINT AS copies
+FROM p WHERE value IS NOT NULL GROUP BY topic, "partition", key, value
+UNION ALL
+SELECT topic, "partition", "offset", n AS copies FROM p WHERE value IS NULL
+"""
+
+TOP_KEYS_PER_TOPIC_SQL = """
+WITH d AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM topic_records WHERE value IS NOT NULL),
+     k AS (SELECT topic, key, count(*) AS records FROM d GROUP BY topic, key),
+     t AS (SELECT topic, count(*) AS total FROM d GROUP BY topic),
+     r AS (SELECT *, row_number() OVER (PARTITION BY topic ORDER BY records DESC, key ASC) AS rank FROM k)
+SELECT r.topic, r.rank::INTEGER AS rank, upper(hex(r.key)) AS key_hex, r.records, r.records / t.total AS share
+FROM r JOIN t USING (topic) WHERE r.rank <= 10
+"""
+
+SCHEMA_IDS_PER_DAY_SQL = """
+WITH d AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM topic_records
+           WHERE octet_length(value) >= 5 AND substr(hex(value), 1, 2) = '00'),
+     u AS (SELECT topic,
+                  (CASE WHEN ('0x' || substr(hex(value), 3, 8))::BIGINT >= 2147483648
+                        THEN ('0x' || substr(hex(value), 3, 8))::BIGINT - 4294967296
+                        ELSE ('0x' || substr(hex(value), 3, 8))::BIGINT END)::INTEGER AS schema_id,
+                  CAST(timezone('UTC', "timestamp") AS DATE) AS day
+           FROM d)
+SELECT u.topic, u.schema_id, u.day, count(*) AS records, min(s.version)::INTEGER AS version
+FROM u LEFT JOIN schema_subjects s ON s.subject = u.topic || '-value' AND s.schema_id = u.schema_id
+GROUP BY u.topic, u.schema_id, u.day
+"""
+
+USER_TOPIC_WITH_TEXT_KEYS_SQL = """
+SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset",
+       decode(key) AS key_text, value, "timestamp"
+FROM topic_records WHERE topic = 'users.avro'
+"""
+
+ROUTED_RECORDS_SQL = """
+SELECT regexp_extract(topic, '[^.]*$') AS route, key, value, topic, "partition", "offset", "timestamp"
+FROM topic_records
+WHERE topic IN ('data_source.public.educational_data', 'data_source.public.addiction_data',
+                'data_source.public.investment_data')
+"""
