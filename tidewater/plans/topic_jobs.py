@@ -500,3 +500,33 @@ FROM topic_records
 WHERE topic IN ('data_source.public.educational_data', 'data_source.public.addiction_data',
                 'data_source.public.investment_data')
 """
+
+
+# ------------------------------------------------------------------ publishing and registration
+
+
+def user_signups_publish(
+    spark: SparkSession, data_dir: str, n: int = 5, seed: int = 0, start_ms: int = 1_796_083_200_000,
+    partitions: int = 6,
+) -> DataFrame:
+    """Generate n sign-ups, encode them as framed Avro under the latest user schema, publish keyed by id."""
+    from tidewater.operators.encode import encode_framed
+    from tidewater.operators.generate import generate_users
+    from tidewater.sinks.topics import publish
+
+    reg = registry(spark, data_dir)
+    _, sid, schema = reg.latest(f"{USERS_TOPIC}-value")
+    users = generate_users(spark, n, seed, start_ms)
+    rec = users.select("row", "id", "email", "full_name", "signup_ts",
+                       F.struct("id", "email", "full_name", "signup_ts").alias("__u"))
+    framed = encode_framed(rec, "__u", schema, sid, "value").withColumn("key", F.encode(F.col("id"), "UTF-8"))
+    return publish(framed, USERS_TOPIC, partitions, ["row"]).select(
+        "key", "value", "topic", "partition", "offset", "id", "email", "full_name", "signup_ts"
+    )
+
+
+def schema_register_version(spark: SparkSession, data_dir: str, subject: str, schema_text: str) -> DataFrame:
+    """The registry after registering ``schema_text`` under ``subject`` (see ``register_version``)."""
+    from tidewater.operators.registry import register_version
+
+    return register_version(registry_table(spark, data_dir), subject, schema_text)
