@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidewater.functions import wire
 from tidewater.operators import changelog as C
@@ -142,7 +143,7 @@ def key_change_counts(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
     per_key = d.groupBy("topic", "key").agg(F.count(F.lit(1)).alias("records"))
     w = Window.partitionBy("topic").orderBy(F.col("records").desc(), F.col("key").asc())
     top = per_key.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    totals = d.groupBy("topic").agg(F.count(F.lit(1)).alias("total"))
+    totals = per_key.groupBy("topic").agg(F.sum("records").alias("total"))
     return top.join(F.broadcast(totals), "topic").select(
         "topic",
         F.col("rank").cast("int").alias("rank"),
@@ -180,12 +181,10 @@ def schema_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("topic")
         .agg(F.array_sort(F.collect_list("sid")).alias("ids_seen"))
     )
-    registered = reg_df.agg(F.collect_set("schema_id").alias("registered"))
+    registered = F.array(*[F.lit(i) for i in sorted(Registry.load(reg_df).by_id)]).cast("array<int>")
     latest = latest_versions(reg_df)
-    out = (
-        topics.join(seen, "topic", "left")
-        .join(F.broadcast(latest), F.concat(F.col("topic"), F.lit("-value")) == latest["subject"], "left")
-        .crossJoin(F.broadcast(registered))
+    out = topics.join(seen, "topic", "left").join(
+        F.broadcast(latest), F.concat(F.col("topic"), F.lit("-value")) == latest["subject"], "left"
     )
     ids = F.coalesce(F.col("ids_seen"), F.array().cast("array<int>"))
     return out.select(
@@ -194,7 +193,7 @@ def schema_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("schema_id").cast("int").alias("latest_id"),
         F.col("schema").alias("latest_schema"),
         ids.alias("ids_seen"),
-        F.array_except(ids, F.col("registered")).alias("unregistered"),
+        F.array_except(ids, registered).alias("unregistered"),
     )
 
 
@@ -306,22 +305,48 @@ def lake_current_state_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return live.select(*[F.col("after")[f].alias(f) for f in EDU_FIELDS], "partition", "offset")
 
 
+# Fields every change envelope carries, whatever its table: decoding all
+# change topics into this one shape lets one scan and one decode pass serve
+# reports over every topic (extra fields of each topic's schema are skipped).
+ENVELOPE_HEADER = T.StructType([
+    T.StructField("op", T.StringType()),
+    T.StructField("ts_ms", T.LongType()),
+    T.StructField("source", T.StructType([
+        T.StructField("schema", T.StringType()),
+        T.StructField("table", T.StringType()),
+        T.StructField("ts_ms", T.LongType()),
+    ])),
+])
+KEY_ID = T.StructType([T.StructField("id", T.LongType())])
+
+
 def _all_change_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every change topic's records (one scan, one dedup) with key, op, source and tombstone flag."""
     reg = registry(spark, data_dir)
-    frames = [C.avro_changes(decoded_avro_topic(spark, data_dir, t, reg)) for t in AVRO_CHANGE_TOPICS]
-    frames += [
-        json_change_frame(spark, data_dir, CUSTOMERS_TOPIC, CUSTOMER_ROW),
-        json_change_frame(spark, data_dir, SLEEP_TOPIC, SLEEP_ROW),
-    ]
-    cols = ["topic", "partition", "offset", "timestamp", "key_id", "op", "source", "ts_ms", "tombstone"]
-    common = [f.select(*cols[:4], F.col("key_id").cast("bigint").alias("key_id"), "op",
-                       F.struct(F.col("source.schema").alias("schema"), F.col("source.table").alias("table"),
-                                F.col("source.ts_ms").alias("ts_ms")).alias("source"),
-                       "ts_ms", "tombstone") for f in frames]
-    out = common[0]
-    for f in common[1:]:
-        out = out.unionByName(f)
-    return out
+    d = S.distinct_records(
+        records(spark, data_dir)
+        .where(F.col("topic").isin(*AVRO_CHANGE_TOPICS, *JSON_CHANGE_TOPICS))
+        .select("key", "value", "topic", "partition", "offset", "timestamp")
+    )
+    avro_part = decode_framed(
+        d.where(F.col("topic").isin(*AVRO_CHANGE_TOPICS)),
+        reg,
+        [AvroColumn("value", "event", "event_error", ENVELOPE_HEADER), AvroColumn("key", "key_struct", "key_error", KEY_ID)],
+    ).where(F.col("event_error").isNull())
+    avro_rows = avro_part.select(
+        "topic", "partition", "offset", "timestamp", F.col("key_struct.id").alias("key_id"),
+        F.col("event.op").alias("op"), F.col("event.source").alias("source"), F.col("event.ts_ms").alias("ts_ms"),
+        F.col("value").isNull().alias("tombstone"),
+    )
+    js = J.parse_envelopes(d.where(F.col("topic").isin(*JSON_CHANGE_TOPICS)))
+    json_rows = js.where(F.col("json_ok").isNull() | F.col("json_ok")).select(
+        "topic", "partition", "offset", "timestamp", J.json_key_id("key").alias("key_id"),
+        F.col("env.op").alias("op"),
+        F.struct(F.col("env.source.schema").alias("schema"), F.col("env.source.table").alias("table"),
+                 F.col("env.source.ts_ms").alias("ts_ms")).alias("source"),
+        F.col("env.ts_ms").alias("ts_ms"), F.col("value").isNull().alias("tombstone"),
+    )
+    return avro_rows.unionByName(json_rows)
 
 
 def changelog_summary(spark: SparkSession, data_dir: str) -> DataFrame:
