@@ -30,13 +30,9 @@ SLEEP_TOPIC = "pg.public.kaggle_sleep_survey"
 JSON_CHANGE_TOPICS = (CUSTOMERS_TOPIC, SLEEP_TOPIC)
 AVRO_TOPICS = AVRO_CHANGE_TOPICS + (USERS_TOPIC,)
 
-# Row schemas of the JSON change topics (decimals as text, dates as day
-# numbers, instants as epoch microseconds, as the connector sends them).
-CUSTOMER_ROW = "id bigint, first_name string, last_name string, email string, note string"
-SLEEP_ROW = (
-    "id int, respondent_code string, age int, gender string, sleep_hours string, "
-    "stress_level int, survey_date int, answered_at bigint"
-)
+CUSTOMER_ROW = J.CUSTOMER_ROW
+SLEEP_ROW = J.SLEEP_ROW
+exact_decimal = J.exact_decimal
 
 
 def records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -432,19 +428,6 @@ def json_envelope_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-DECIMAL_TEXT = r"^-?[0-9]{1,3}(\.[0-9])?$"
-
-
-def exact_decimal(text, precision: int = 4, scale: int = 1):
-    """Read decimal text as decimal(p, s) with no rounding; text that does not fit is an error."""
-    int_digits = precision - scale
-    pattern = rf"^-?[0-9]{{1,{int_digits}}}(\.[0-9]{{1,{scale}}})?$"
-    return F.when(text.isNull(), F.lit(None).cast(f"decimal({precision},{scale})")).when(
-        text.rlike(pattern), text.cast(f"decimal({precision},{scale})")
-    ).otherwise(F.raise_error(F.concat(F.lit(f"decimal text does not fit decimal({precision},{scale}): "), text)).cast(
-        f"decimal({precision},{scale})"))
-
-
 def decimal_as_string(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sleep-hours decimals carried as exact text, read back as decimal(4,1)."""
     recs = S.distinct_records(records(spark, data_dir).where(F.col("topic") == SLEEP_TOPIC)).where(
