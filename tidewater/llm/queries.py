@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import bpe, secrets, sharding
+from tidewater.llm import bpe, decontamination, fingerprints, language, secrets, sharding, toxicity, warc
+from tidewater.session import work_dir
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -63,3 +64,62 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def _remainder(n: int):
+    """The fold of a document: the CRC-32 of its id, as text, modulo ``n``."""
+    return F.crc32(F.col("doc_id").cast("string")) % n
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity; a fifth of the documents is held out from learning."""
+    docs = _table(spark, data_dir, "documents")
+    grammar = toxicity.train_grammar(docs, _table(spark, data_dir, "labels").where(_remainder(5) != 0))
+    scored = toxicity.score_toxicity(docs, grammar, keep=["doc_id"])
+    return scored.select(
+        "doc_id",
+        F.coalesce(_remainder(5) == 0, F.lit(False)).alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language; a quarter of the documents is held out from learning."""
+    docs = _table(spark, data_dir, "documents")
+    samples = language.sample_languages(docs.where(_remainder(4) != 2))
+    told = language.identify_languages(docs, samples, keep=["doc_id"])
+    return told.select(
+        "doc_id",
+        F.coalesce(_remainder(4) == 2, F.lit(False)).alias("held_out"),
+        "lang_pred",
+        F.col("lang_score").alias("score"),
+    )
+
+
+def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document stands in benchmark items, and in which."""
+    found = decontamination.find_contamination(
+        _table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), keep=["doc_id"]
+    )
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        decontamination.is_contaminated().alias("contaminated"),
+    )
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint beside those of an edited copy and of the next document."""
+    return fingerprints.compare_with_edits(_table(spark, data_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to web archives in the shared folder, and report every record read back from them."""
+    folder = work_dir(spark, "archives")
+    listing = warc.write_archives(_table(spark, data_dir, "pages"), folder)
+    records = warc.read_archives(listing, folder, payload=False)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

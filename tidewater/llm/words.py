@@ -20,6 +20,9 @@ PIECE = 1 << 18
 #: Bytes of text that operators take from a batch at a time.
 SLICE = 4 << 20
 
+#: Bits in the id of a word shingle.
+SHINGLE_BITS = 52
+
 _BASE = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
 
@@ -172,23 +175,32 @@ def whole_windows(words: Words, size: int) -> np.ndarray:
     return np.flatnonzero(text_of[:n] == text_of[size - 1 : size - 1 + n])
 
 
-def shingle_sets(texts: pa.Array, size: int = 5, alphabet: Alphabet = SPACED[1]) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct word shingles of every text: their hashes by text, sorted, and where each text's begin.
+def shingle_counts(texts: pa.Array, size: int = 5, alphabet: Alphabet = SPACED[1]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct word shingles of every text: ids by text, sorted; how often each occurs; where each text's begin.
 
-    A text with fewer words has its whole sequence as one shingle; one without words has none.
+    A text with fewer words has its whole sequence as one shingle; one without
+    words has none.  An id has :data:`SHINGLE_BITS` bits, so two shingles of a
+    text of 20,000 words share one with a probability below one in a million.
     """
     words = find_words(texts, alphabet)
     counts = words.counts
     full = whole_windows(words, size)
-    hashes, owner = window_hashes(words.hash, size)[full], words.text_of[full]
+    ids, owner = window_hashes(words.hash, size)[full], words.text_of[full]
     for n in range(1, size):
         short = np.flatnonzero(counts == n)
         if len(short):
-            hashes = np.r_[hashes, window_hashes(words.hash, n, seed=n)[words.first[short]]]
+            ids = np.r_[ids, window_hashes(words.hash, n, seed=n)[words.first[short]]]
             owner = np.r_[owner, short]
-    order = np.lexsort((hashes, owner))
-    hashes, owner = hashes[order], owner[order]
-    keep = np.ones(len(hashes), dtype=bool)
-    keep[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
-    hashes, owner = hashes[keep], owner[keep]
-    return hashes, np.searchsorted(owner, np.arange(len(counts) + 1))
+    ids >>= np.uint64(64 - SHINGLE_BITS)
+    first = np.arange(len(counts) + 1)
+    if len(counts) <= 1 << (64 - SHINGLE_BITS):
+        # text and id share one integer, which sorts much faster than two keys
+        both = np.sort(owner.astype(np.uint64) << np.uint64(SHINGLE_BITS) | ids)
+        owner, ids = both >> np.uint64(SHINGLE_BITS), both & np.uint64((1 << SHINGLE_BITS) - 1)
+    else:
+        order = np.lexsort((ids, owner))
+        owner, ids = owner[order], ids[order]
+    new = np.ones(len(ids), dtype=bool)
+    new[1:] = (ids[1:] != ids[:-1]) | (owner[1:] != owner[:-1])
+    at = np.flatnonzero(new)
+    return ids[at], np.diff(np.r_[at, len(ids)]), np.searchsorted(owner[at], first.astype(owner.dtype))
