@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import bpe, decontamination, fingerprints, language, secrets, sharding, toxicity, warc
+from tidewater.llm import bpe, decontamination, fingerprints, language, secrets, sharding, substrings, toxicity, warc
 from tidewater.session import work_dir
 
 
@@ -123,3 +123,9 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     listing = warc.write_archives(_table(spark, data_dir, "pages"), folder)
     records = warc.read_archives(listing, folder, payload=False)
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats an earlier one, with a digest of the rest."""
+    cut = substrings.remove_repeated_passages(_table(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
