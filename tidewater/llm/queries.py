@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import bpe, decontamination, fingerprints, language, secrets, sharding, substrings, toxicity, warc
+from tidewater.llm import bpe, decontamination, fingerprints, jaccard, language, secrets, sharding, substrings, toxicity, warc
 from tidewater.session import work_dir
 
 
@@ -129,3 +129,8 @@ def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document repeats an earlier one, with a digest of the rest."""
     cut = substrings.remove_repeated_passages(_table(spark, data_dir, "documents"))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies that every document belongs to."""
+    return jaccard.similar_documents(_table(spark, data_dir, "documents"))
