@@ -36,7 +36,7 @@ _SPACE = r"\t\n\v\f\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Cuts a text at white space only.  No word crosses these cuts, so each chunk can be encoded alone.
 CHUNK = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 #: Encoded chunks that a Python worker remembers, and tested pairs of tokens.
-REMEMBERED = 600_000
+REMEMBERED = 250_000
 #: Longer chunks are not remembered.
 REMEMBERED_LENGTH = 64
 
@@ -50,10 +50,23 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(other)}
 
 
+def token_bytes(spec: dict) -> list[bytes]:
+    """The bytes of every token by id, added tokens included."""
+    letters = _byte_letters()
+    ids: dict[str, int] = spec["model"]["vocab"]
+    added = {t["content"]: t["id"] for t in spec["added_tokens"]}
+    out = [b""] * (1 + max([*ids.values(), *added.values()]))
+    for token, i in ids.items():
+        out[i] = bytes(letters[c] for c in token)
+    for token, i in added.items():
+        out[i] = token.encode("utf-8")
+    return out
+
+
 class _Chunks(dict):
     """Token ids of chunks as little-endian 32-bit integers, made on demand."""
 
-    def __init__(self, codec: Codec) -> None:
+    def __init__(self, codec: Encoder) -> None:
         super().__init__()
         self.codec = codec
 
@@ -69,20 +82,15 @@ class _Chunks(dict):
         return packed
 
 
-class Codec:
-    """One vocabulary, ready to encode and decode."""
+class Encoder:
+    """One vocabulary, ready to encode."""
 
     def __init__(self, definition: str) -> None:
         spec = json.loads(definition)
-        letters = _byte_letters()
         ids: dict[str, int] = spec["model"]["vocab"]
         added = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        size = 1 + max([*ids.values(), *added.values()])
-        self.bytes_of: list[bytes] = [b""] * size
-        for token, i in ids.items():
-            self.bytes_of[i] = bytes(letters[c] for c in token)
-        for token, i in added.items():
-            self.bytes_of[i] = token.encode("utf-8")
+        self.bytes_of = token_bytes(spec)
+        size = len(self.bytes_of)
         self.added = {t: np.array([i], dtype="<u4").tobytes() for t, i in added.items()}
         self.split_added = regex.compile("(" + "|".join(map(regex.escape, sorted(added, key=len, reverse=True))) + ")") if added else None
         self.find_words = regex.compile(WORD).findall
@@ -169,14 +177,20 @@ class Codec:
         parts = self.split_added.split(text)
         return b"".join(self.added.get(p) or b"".join(map(self.chunks.__getitem__, CHUNK.findall(p))) for p in parts)
 
-    def decode(self, ids: bytes) -> str:
-        """The text of token ids; bytes that are no UTF-8 become U+FFFD."""
-        return b"".join(map(self.bytes_of.__getitem__, np.frombuffer(ids, dtype="<u4").tolist())).decode("utf-8", "replace")
+
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> Encoder:
+    return Encoder(definition)
+
+
+@lru_cache(maxsize=1)
+def _decoder(definition: str) -> list[bytes]:
+    return token_bytes(json.loads(definition))
 
 
-@lru_cache(maxsize=2)
-def _codec(definition: str) -> Codec:
-    return Codec(definition)
+def decode(ids: bytes, bytes_of: list[bytes]) -> str:
+    """The text of packed token ids; bytes that are no UTF-8 become U+FFFD."""
+    return b"".join(map(bytes_of.__getitem__, np.frombuffer(ids, dtype="<u4").tolist())).decode("utf-8", "replace")
 
 
 def load_vocabulary(spark: SparkSession, path: str) -> Broadcast:
@@ -193,7 +207,7 @@ def encode_texts(df: DataFrame, vocabulary: Broadcast, text: str = "text", keep:
     """
 
     def compute(texts: pa.Array) -> list[pa.Array]:
-        encode = _codec(vocabulary.value).encode
+        encode = _encoder(vocabulary.value).encode
         return [pa.array([encode(t) if t else b"" for t in texts.to_pylist()], pa.binary())]
 
     return with_text_columns(df, compute, "token_ids binary", text, keep)
@@ -202,7 +216,7 @@ def encode_texts(df: DataFrame, vocabulary: Broadcast, text: str = "text", keep:
 def decode_texts(df: DataFrame, vocabulary: Broadcast, ids: str = "token_ids", keep: list[str] | None = None) -> DataFrame:
     """Add ``decoded``: the text of each row's token ids; null or no ids give an empty text."""
     def compute(packed: pa.Array) -> list[pa.Array]:
-        decode = _codec(vocabulary.value).decode
-        return [pa.array([decode(b) if b else "" for b in packed.to_pylist()], pa.string())]
+        bytes_of = _decoder(vocabulary.value)
+        return [pa.array([decode(b, bytes_of) if b else "" for b in packed.to_pylist()], pa.string())]
 
     return with_text_columns(df, compute, "decoded string", ids, keep, kind="binary")

@@ -126,8 +126,10 @@ def compare_with_edits(df: DataFrame, key: str = "doc_id", text: str = "text") -
     tops = {r["part"]: r["top"] for r in keys.withColumn("part", part).groupBy("part").agg(F.max("key").alias("top")).collect()}
     order = sorted(tops)
     above = {tops[p]: order[(k + 1) % len(order)] for k, p in enumerate(order)}
-    guests = F.create_map(*[F.lit(x) for kv in above.items() for x in kv]) if above else F.lit(None)
-    homes = F.when(F.col("key").isin(list(above)), F.array("part", guests[F.col("key")])).otherwise(F.array("part"))
+    homes = F.array("part")
+    if above:
+        guests = F.create_map(*[F.lit(x) for pair in above.items() for x in pair])
+        homes = F.when(F.col("key").isin(list(above)), F.array("part", guests[F.col("key")])).otherwise(homes)
     dealt = placed.select("key", "text", F.posexplode(homes).alias("guest", "part")).repartition("part")
     ordered = dealt.sortWithinPartitions("part", "guest", F.desc("key"))
     schema = T.StructType([T.StructField("key", T.LongType()), *T._parse_datatype_string(EDITS).fields])

@@ -110,15 +110,16 @@ def _matcher(grammar: Grammar) -> Matcher:
 
 
 def _features(text: str) -> dict[str, str]:
-    """The words of a text and their beginnings, marked by a star, each with the word before it."""
+    """The words of a text and their beginnings, marked by a star, each with its neighbours."""
     words = _WORD.findall(text.lower())
     found = {}
-    for before, w in zip(["", *words], words, strict=False):
+    for before, w, after in zip(["", *words], words, [*words[1:], ""], strict=False):
         if len(w) > 2 and not w.isdigit():
-            found[w] = before
+            around = f"{before} {after}"
+            found[w] = around
             for n in STEMS:
                 if len(w) > n:
-                    found[w[:n] + "*"] = before
+                    found[w[:n] + "*"] = around
     return found
 
 
@@ -126,7 +127,7 @@ def learn_lexicon(toxic: list[str], other: list[str]) -> tuple[tuple[str, ...],
     """Find the words and stems that cover the toxic texts and hardly any other.
 
     Edited copies of one text share its words in the same places, so texts
-    count for a word only as far as different words stand before it.
+    count for a word only as far as its neighbours differ.
     """
     common = Counter(f for t in toxic for f in _features(t))
     common = {f for f, n in common.items() if n >= SUPPORT}
@@ -134,9 +135,9 @@ def learn_lexicon(toxic: list[str], other: list[str]) -> tuple[tuple[str, ...],
     share = max(1.0, len(toxic) / max(1, len(other)))
     holders: dict[str, dict[int, str]] = defaultdict(dict)
     for k, t in enumerate(toxic):
-        for f, before in _features(t).items():
+        for f, around in _features(t).items():
             if f in common:
-                holders[f][k] = before
+                holders[f][k] = around
     holders = {f: ks for f, ks in holders.items() if len(ks) >= PRECISION * (len(ks) + share * wrong[f])}
     chosen: list[str] = []
     while holders:
