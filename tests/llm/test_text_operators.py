@@ -105,7 +105,7 @@ def test_suffix_automaton_accepts_exactly_the_substrings():
 
 def test_toxicity_learns_words_and_stems(spark, odd):
     # insults and clean sentences made up for this test
-    toxic = [f"some{i} words then zorgel{'abcdefgh'[i % 8]}x follow{i}" for i in range(40)] + [f"what{i} a blargh it is{i}" for i in range(40)]
+    toxic = [f"some{i} words then zorgel{'abcdefgh'[i % 8]}x follow{i}" for i in range(40)] + [f"what{i} blargh it is{i}" for i in range(40)]
     clean = [f"some{i} words then nothing follow{i} what it is" for i in range(200)]
     docs = spark.createDataFrame(list(enumerate(toxic + clean)), "doc_id long, text string")
     labels = spark.createDataFrame([(i, int(i < 80)) for i in range(280)] + [(None, 1), (5000, None)], "doc_id long, toxic int")
