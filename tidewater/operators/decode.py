@@ -135,17 +135,6 @@ def decode_topic(
     return decode_framed(records, registry, cols)
 
 
-def with_header(df: DataFrame, value: str = "value") -> DataFrame:
-    """Add magic, schema_id, body and framed for a binary column."""
-    return df.select(
-        "*",
-        wire.magic_byte(value).alias("magic"),
-        wire.schema_id(value).alias("schema_id"),
-        wire.body(value).alias("body"),
-        wire.framed(value).alias("framed"),
-    )
-
-
 def valid(df: DataFrame, error_col: str = "event_error") -> DataFrame:
     """Keep records whose value decoded or is a tombstone."""
     return df.where(F.col(error_col).isNull())

@@ -16,8 +16,6 @@ from pyspark.sql import types as T
 
 from tidewater.functions import avro
 
-MAX_REGISTRY_SCHEMAS = 100_000
-
 
 @dataclass(frozen=True)
 class Registry:
@@ -31,11 +29,8 @@ class Registry:
         rows = (
             registry_df.select("subject", "version", "schema_id", "schema")
             .dropDuplicates(["subject", "version"])
-            .limit(MAX_REGISTRY_SCHEMAS + 1)
             .collect()
         )
-        if len(rows) > MAX_REGISTRY_SCHEMAS:
-            raise ValueError("schema registry larger than expected for a metadata table")
         by_id: dict[int, str] = {}
         subjects: dict[str, list[tuple[int, int]]] = {}
         for r in rows:

@@ -26,15 +26,20 @@ def csv_cells(files: DataFrame, malformed: str = "raise") -> DataFrame:
     return L.cells(L.data_records(records, malformed), ["path"])
 
 
-def csv_scan(spark: SparkSession, data_dir: str, malformed: str = "drop") -> DataFrame:
+def csv_scan(spark: SparkSession, data_dir: str, malformed: str = "raise") -> DataFrame:
     """Parse landed CSV files into cells with the null tokens mapped to null.
 
-    The landed files include rows with too many fields, so the job runs with
-    ``malformed='drop'``; ``'raise'`` fails on them instead.
+    A row with more fields than its header fails the job unless ``malformed``
+    is ``'drop'``.
     """
     return csv_cells(landing(spark, data_dir), malformed)
 
 
+def csv_scan_dropping_long_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`csv_scan` for landing folders whose files may have rows with too many fields."""
+    return csv_scan(spark, data_dir, malformed="drop")
+
+
 def csv_malformed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Data rows whose field count differs from the header's, before any load pads or drops them."""
     records = L.parse_csv_records(L.csv_files(landing(spark, data_dir)), ["path"])

@@ -73,11 +73,6 @@ def split_wire_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def topic_stream_scan_batch(spark: SparkSession, data_dir: str, topics=AVRO_CHANGE_TOPICS) -> DataFrame:
-    """Batch equivalent of the subscription: records of the listed topics, each position once."""
-    return S.topic_scan(records(spark, data_dir), topics)
-
-
 def topic_batch_scan(
     spark: SparkSession, data_dir: str, topic: str = USERS_TOPIC, start_offset=None, end_offset=None
 ) -> DataFrame:
@@ -207,11 +202,6 @@ def avro_change_frame(spark: SparkSession, data_dir: str, topic: str) -> DataFra
     return C.avro_changes(decoded_avro_topic(spark, data_dir, topic))
 
 
-def json_change_frame(spark: SparkSession, data_dir: str, topic: str, row_schema: str) -> DataFrame:
-    recs = S.distinct_records(records(spark, data_dir).where(F.col("topic") == topic))
-    return J.json_changes(recs, row_schema)
-
-
 def poison_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records whose values cannot be decoded, with the reason and the value unchanged."""
     reg = registry(spark, data_dir)
@@ -295,12 +285,6 @@ def change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def lake_current_state_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Batch form of the education current state (one row per live id)."""
-    live = C.apply_changes(avro_change_frame(spark, data_dir, AVRO_CHANGE_TOPICS[0]))
-    return live.select(*[F.col("after")[f].alias(f) for f in EDU_FIELDS], "partition", "offset")
-
-
 # Fields every change envelope carries, whatever its table: decoding all
 # change topics into this one shape lets one scan and one decode pass serve
 # reports over every topic (extra fields of each topic's schema are skipped).
@@ -335,7 +319,7 @@ def _all_change_frames(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("value").isNull().alias("tombstone"),
     )
     js = J.parse_envelopes(d.where(F.col("topic").isin(*JSON_CHANGE_TOPICS)))
-    json_rows = js.where(F.col("json_ok").isNull() | F.col("json_ok")).select(
+    json_rows = js.where(F.col("json_ok").isNull() | (F.col("json_ok") & F.col("env.op").isNotNull())).select(
         "topic", "partition", "offset", "timestamp", J.json_key_id("key").alias("key_id"),
         F.col("env.op").alias("op"),
         F.struct(F.col("env.source.schema").alias("schema"), F.col("env.source.table").alias("table"),

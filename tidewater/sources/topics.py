@@ -80,15 +80,13 @@ def distinct_records(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(POSITION)
 
 
-def topic_scan(df: DataFrame, topics: Iterable[str]) -> DataFrame:
-    """Records of the listed topics, each position once, columns unchanged."""
-    return distinct_records(df.where(F.col("topic").isin(list(topics))))
-
-
 def topic_batch_scan(
     df: DataFrame, topic: str, start_offset: int | None = None, end_offset: int | None = None
 ) -> DataFrame:
-    """One topic between inclusive start and exclusive end offsets, keys as text."""
+    """One topic between inclusive start and exclusive end offsets, keys as text.
+
+    Bytes of a key that are no UTF-8 become U+FFFD.
+    """
     cond = F.col("topic") == topic
     if start_offset is not None:
         cond = cond & (F.col("offset") >= start_offset)
@@ -98,7 +96,7 @@ def topic_batch_scan(
         "topic",
         "partition",
         "offset",
-        F.decode(F.col("key"), "UTF-8").alias("key_text"),
+        F.make_valid_utf8(F.col("key").cast("string")).alias("key_text"),
         "value",
         "timestamp",
     )
@@ -120,8 +118,3 @@ def route_by_topic(df: DataFrame, routes: dict[str, str]) -> DataFrame:
         .withColumn("route", F.explode(mapping[F.col("topic")]))
         .select("route", "key", "value", "topic", "partition", "offset", "timestamp")
     )
-
-
-def split_routes(df: DataFrame, routes: dict[str, str]) -> dict[str, DataFrame]:
-    """One DataFrame per route, filtered by exact topic name (for a persisted batch)."""
-    return {route: df.where(F.col("topic") == topic) for route, topic in routes.items()}
