@@ -114,7 +114,7 @@ def index_keys(ids: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def sketches(ids: np.ndarray, first: np.ndarray) -> list[bytes]:
-    """Parity sketches: bit ``i`` tells whether an odd number of shingles hash to it; about one bit a shingle."""
+    """Parity sketches: bit ``i`` tells whether an odd number of shingles hash to it; two to four bits a shingle."""
     sizes = np.diff(first)
     bits = sketch_bits(sizes)
     start = np.r_[0, np.cumsum(bits)]
@@ -125,8 +125,8 @@ def sketches(ids: np.ndarray, first: np.ndarray) -> list[bytes]:
 
 
 def sketch_bits(sizes: np.ndarray) -> np.ndarray:
-    """The power of two from a size on, 64 at least."""
-    return np.left_shift(1, np.ceil(np.log2(np.maximum(sizes, 64))).astype(np.int64))
+    """Twice the power of two from a size on, 128 at least."""
+    return np.left_shift(2, np.ceil(np.log2(np.maximum(sizes, 64))).astype(np.int64))
 
 
 def _fold(sketch: np.ndarray, words: int) -> np.ndarray:
