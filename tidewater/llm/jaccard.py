@@ -14,7 +14,8 @@ used depends on its cost:
   a similar set can be that large, for the next band.
 * The rare set with too few segments in use is also indexed by single shingles.
 
-Sets that meet under a key are compared by parity sketches first: the bits in
+Near copies meet under many keys, most of which have the same sets under them; such
+keys count as one.  Sets that meet are compared by parity sketches first: the bits in
 which the sketches of two sets differ are a lower bound for the shingles in
 which the sets do, so no pair is lost.  What remains is verified exactly.
 
@@ -262,8 +263,15 @@ def similar_documents(df: DataFrame, key: str = "doc_id", text: str = "text") ->
                 yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(sets[owner].view(np.int64))], names=["key", "set"])
 
     same = Window.partitionBy("key")
-    indexed = docs.mapInArrow(index, "key long, set long").withColumn("low", F.min("set").over(same)).withColumn("high", F.max("set").over(same))
-    shared = stored(indexed.where("low < high").select("key", "set").distinct(), f"{root}/shared")
+    indexed = docs.mapInArrow(index, "key long, set long").select(
+        "set",
+        F.min("set").over(same).alias("low"),
+        F.max("set").over(same).alias("high"),
+        F.sum(F.hash("set").cast("long")).over(same).alias("members"),
+    )
+    # near copies meet under many keys; keys with the same sets under them count as one
+    groups = indexed.where("low < high").select(F.xxhash64("low", "high", "members").alias("key"), "set")
+    shared = stored(groups.distinct(), f"{root}/shared")
 
     links = stored(_verified(stored(_candidates(shared, members, True), f"{root}/near1"), members, docs), f"{root}/links1")
     groups = connected_components(links, f"{root}/groups1")
