@@ -22,6 +22,8 @@ which the sets do, so no pair is lost.  What remains is verified exactly.
 In a group of very many near copies, comparing all pairs would be wasteful.
 The sets of a group are first tied to a few leaders among them; once those links
 are verified, only sets that are not yet connected are compared with each other.
+Two sets that meet under many keys are paired under the smallest of them: each set
+carries its smallest keys, and a pair that has one of them in common is left to that key.
 """
 
 from __future__ import annotations
@@ -46,6 +48,8 @@ BAND = 16 / 9
 SEGMENTS = 0.4
 #: Sets of a group that are compared with all others at a time.
 TILE = 512
+#: Smallest keys that a set carries; sets with none of them in common may be paired more than once.
+LOWEST = 12
 
 
 def _bounds() -> np.ndarray:
@@ -141,11 +145,18 @@ def _near(sizes: np.ndarray, sketch: np.ndarray, size: np.ndarray, one: np.ndarr
     return (7 * apart <= sizes + size) & (4 * np.minimum(sizes, size) >= 3 * np.maximum(sizes, size))
 
 
-def group_pairs(sizes: np.ndarray, sketch: list[bytes], parts: np.ndarray, leaders: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of a group's sets that may be similar and are in different parts.
+def _meet_earlier(key: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Which pairs of sets, by their smallest keys, also meet under a key smaller than ``key``."""
+    return ((a[:, :, None] == b[:, None, :]) & (a[:, :, None] < key)).any(axis=(1, 2))
+
+
+def group_pairs(
+    key: int, sizes: np.ndarray, sketch: list[bytes], parts: np.ndarray, lowest: np.ndarray, leaders: bool
+) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a group's sets that may be similar, are in different parts and don't meet under a smaller key.
 
     With ``leaders``, each set is paired with the first one left that it may be
-    similar to; sets without a leader become leaders themselves.
+    similar to, whatever their other keys; sets without a leader become leaders themselves.
     """
     words = min(len(s) for s in sketch) // 8
     table = np.stack([_fold(np.frombuffer(s, dtype="<u8")[None], words)[0] for s in sketch])
@@ -165,8 +176,9 @@ def group_pairs(sizes: np.ndarray, sketch: list[bytes], parts: np.ndarray, leade
                 b = np.arange(other, min(other + TILE, len(sizes)))
                 near = _near(sizes[b][None], table[b][None], sizes[a][:, None], table[a][:, None])
                 i, j = np.nonzero(near & (parts[a][:, None] != parts[b][None]) & (a[:, None] < b[None]))
-                left.append(a[i])
-                right.append(b[j])
+                new = ~_meet_earlier(key, lowest[a[i]], lowest[b[j]])
+                left.append(a[i][new])
+                right.append(b[j][new])
     none = np.zeros(0, dtype=np.int64)
     return np.concatenate([none, *left]), np.concatenate([none, *right])
 
@@ -191,10 +203,11 @@ def _candidates(shared: DataFrame, members: DataFrame, leaders: bool) -> DataFra
             return
         keys, sets, sizes, parts = (table.column(c).to_numpy() for c in ("key", "set", "size", "part"))
         sketch = table.column("sketch").to_pylist()
+        lowest = table.column("lowest").combine_chunks().flatten().to_numpy().reshape(len(keys), -1)
         cuts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1], True])
         a, b = [], []
         for i, j in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True):
-            left, right = group_pairs(sizes[i:j], sketch[i:j], parts[i:j], leaders)
+            left, right = group_pairs(keys[i], sizes[i:j], sketch[i:j], parts[i:j], lowest[i:j], leaders)
             a.append(sets[i:j][left])
             b.append(sets[i:j][right])
         a, b = np.concatenate(a), np.concatenate(b)
@@ -202,7 +215,14 @@ def _candidates(shared: DataFrame, members: DataFrame, leaders: bool) -> DataFra
             both = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)]), axis=1)
             yield pa.RecordBatch.from_arrays([pa.array(both[0]), pa.array(both[1])], names=["a", "b"])
 
-    rows = shared.join(members.select("set", "size", "part", "sketch"), "set").select("key", "set", "size", "part", "sketch")
+    known = members.select("set", "size", "part", "sketch")
+    if leaders:
+        known = known.withColumn("lowest", F.array(F.lit(0).cast("long")))
+    else:
+        # sets with fewer keys are filled up with the largest integer, which is below no key
+        filled = F.concat(F.sort_array(F.collect_list("key")), F.array_repeat(F.lit((1 << 63) - 1), LOWEST))
+        known = known.join(shared.groupBy("set").agg(F.slice(filled, 1, LOWEST).alias("lowest")), "set")
+    rows = shared.join(known, "set").select("key", "set", "size", "part", "sketch", "lowest")
     return rows.repartition("key").sortWithinPartitions("key", "set").mapInArrow(run, "a long, b long").distinct()
 
 
