@@ -14,6 +14,7 @@ from tidewater.session import work_dir
 from tidewater.sinks.lake import read_lake
 from tidewater.sources import landing as files
 from tidewater.streaming import fanout
+from tidewater.streaming import landing as arrivals
 
 
 def _listing(spark, contents):
@@ -98,3 +99,28 @@ def test_archives_without_csv_are_reported(spark):
 def test_number_with_a_line_break_is_text(spark):
     cells = spark.createDataFrame([("f", 1, "n", "12\n"), ("f", 1, "n", "13")], "path string, col_no int, column_name string, value string")
     assert typing.profile(cells, ["path"]).first().ints == 1
+
+
+def test_changes_without_a_key(spark, tmp_path):
+    rows = [("t", 0, 1, 7, "c", False), ("t", 0, 2, 7, "u", False), ("t", 0, 3, 8, "r", False), ("t", 0, 4, 8, "d", False),
+            ("t", 0, 5, 8, None, True), ("t", 0, 6, None, "c", False)]
+    changes = spark.createDataFrame(rows, "topic string, partition int, offset long, key_id long, op string, tombstone boolean")
+    got = topic_jobs.summarise_changes(changes).first().asDict()
+    assert got == {"topic": "t", "snapshots": 1, "inserts": 2, "updates": 1, "deletes": 1, "tombstones": 1, "keys": 2, "live": 1}
+    fanout.merge_state_batch(spark, changes, f"{tmp_path}/state", 0, ["op", "partition", "offset"])
+    assert [(r.key_id, r.offset) for r in fanout.read_state(spark, f"{tmp_path}/state").collect()] == [(7, 2)]
+
+
+def test_header_names_that_differ_in_case():
+    assert landing.unique_names(["A", "a", "a", "A.1", "b"]) == ["A", "a.1", "a.2", "A.1.1", "b"]
+
+
+def test_collisions_are_remembered_across_batches(spark, tmp_path):
+    drops = [{"drop-1/x y.csv": b"a\n1\n", "drop-1/x-y.csv": b"a\n2\n"}, {"drop-1/X_Y.csv": b"a\n3\n", "drop-1/z.csv": b"a\n4\n"}]
+    for files_of_drop in drops:
+        listing = _listing(spark, {f"file:/landing/d/{k}": v for k, v in files_of_drop.items()})
+        listing.select("path", "modificationTime", "length", "content").coalesce(1).write.mode("append").parquet(f"{tmp_path}/source")
+        stream = spark.readStream.schema(arrivals.LISTING_SCHEMA).parquet(f"{tmp_path}/source")
+        arrivals.landing_stream_load(spark, stream, f"{tmp_path}/root", f"{tmp_path}/checkpoint")
+    report = {r.path.rsplit("/", 1)[-1]: r.status for r in arrivals.read_report(spark, f"{tmp_path}/root").collect()}
+    assert report == {"x y.csv": "failed", "x-y.csv": "failed", "X_Y.csv": "failed", "z.csv": "loaded"}

@@ -331,23 +331,31 @@ def _all_change_frames(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def changelog_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per change topic: events by operation, tombstones, distinct keys and keys still live."""
-    ch = _all_change_frames(spark, data_dir)
+    return summarise_changes(_all_change_frames(spark, data_dir))
 
-    def n(op):
-        return F.sum(F.when(F.col("op") == op, 1).otherwise(0)).cast("bigint")
 
-    counts = ch.groupBy("topic").agg(
-        n("r").alias("snapshots"), n("c").alias("inserts"), n("u").alias("updates"), n("d").alias("deletes"),
-        F.sum(F.when(F.col("tombstone"), 1).otherwise(0)).cast("bigint").alias("tombstones"),
-        F.countDistinct("key_id").alias("keys"),
-    )
-    last = ch.groupBy("topic", "key_id").agg(F.max_by(F.col("op"), C.log_position()).alias("last_op"))
-    live = last.groupBy("topic").agg(
-        F.sum(F.when(F.col("last_op").isin(*C.LIVE_OPS), 1).otherwise(0)).cast("bigint").alias("live")
+def summarise_changes(changes: DataFrame) -> DataFrame:
+    """Count a change frame's events and keys per topic.
+
+    Events are first counted per key, so one pass serves all columns.  An event
+    without a key counts as an event, but neither as a key nor as a live one.
+    """
+    counted = {
+        "snapshots": F.col("op") == "r",
+        "inserts": F.col("op") == "c",
+        "updates": F.col("op") == "u",
+        "deletes": F.col("op") == "d",
+        "tombstones": F.col("tombstone"),
+    }
+    per_key = changes.groupBy("topic", "key_id").agg(
+        *[F.count_if(c).alias(name) for name, c in counted.items()],
+        F.max_by(F.col("op"), C.log_position()).alias("last_op"),
     )
-    return counts.join(live, "topic", "left").select(
-        "topic", "snapshots", "inserts", "updates", "deletes", "tombstones",
-        F.col("keys").cast("bigint").alias("keys"), F.coalesce("live", F.lit(0)).cast("bigint").alias("live"),
+    has_key = F.col("key_id").isNotNull()
+    return per_key.groupBy("topic").agg(
+        *[F.sum(name).alias(name) for name in counted],
+        F.count("key_id").alias("keys"),
+        F.count_if(has_key & F.col("last_op").isin(*C.LIVE_OPS)).alias("live"),
     )
 
 
