@@ -138,3 +138,24 @@ def decode_topic(
 def valid(df: DataFrame, error_col: str = "event_error") -> DataFrame:
     """Keep records whose value decoded or is a tombstone."""
     return df.where(F.col(error_col).isNull())
+
+
+def decode_with_schema(df: DataFrame, schema: str, mode: str = "FAILFAST", source: str = "value") -> DataFrame:
+    """Decode all framed values with one schema, whatever id their headers name.
+
+    Adds ``event`` and ``ok``.  The first five bytes are skipped unchecked; the
+    rest must be exactly one value of ``schema``.  With 'FAILFAST' a value that
+    isn't stops the job; with 'PERMISSIVE' its ``ok`` is false and its ``event`` null.
+    """
+    if mode not in ("FAILFAST", "PERMISSIVE"):
+        raise ValueError("mode must be 'FAILFAST' or 'PERMISSIVE'")
+    one = Registry({0: schema}, {"given": [(1, 0)]})
+    # a header of five zero bytes names the only schema of this registry
+    body = F.concat(F.lit(b"\0" * 5), F.substring(F.col(source), 6, (1 << 31) - 1))
+    framed = df.withColumn("__framed", body)
+    decoded = decode_framed(framed, one, [AvroColumn("__framed", "event", "__error", one.subject_type("given"))])
+    ok = F.col("__error").isNull()
+    if mode == "FAILFAST":
+        failed = F.raise_error(F.concat(F.lit("value does not decode with the given schema: "), F.col("__error")))
+        decoded = decoded.where(F.when(ok, F.lit(True)).otherwise(failed.cast("boolean")))
+    return decoded.withColumn("ok", ok).drop("__framed", "__error")

@@ -88,14 +88,15 @@ def route_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_offsets_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic partition: records, offset range, gaps, tombstones, first and last record time."""
-    d = S.distinct_records(records(spark, data_dir))
+    slim = records(spark, data_dir).select(*S.POSITION, "timestamp", F.col("value").isNull().alias("tombstone"))
+    d = S.distinct_records(slim)
     return (
         d.groupBy("topic", "partition")
         .agg(
             F.count(F.lit(1)).alias("records"),
             F.min("offset").alias("min_offset"),
             F.max("offset").alias("max_offset"),
-            F.sum(F.when(F.col("value").isNull(), 1).otherwise(0)).cast("bigint").alias("tombstones"),
+            F.count_if("tombstone").alias("tombstones"),
             F.min("timestamp").alias("first_ts"),
             F.max("timestamp").alias("last_ts"),
         )
@@ -113,15 +114,18 @@ def redelivery_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     Messages are compared on (topic, partition, key, value); the value enters
     the shuffle as its SHA-256 and length, not its bytes.
     """
-    per_pos = records(spark, data_dir).groupBy("topic", "partition", "offset").agg(
-        F.count(F.lit(1)).alias("rows"), F.first("key").alias("key"), F.first("value").alias("value")
+    slim = records(spark, data_dir).select(
+        *S.POSITION, "key", F.sha2(F.col("value"), 256).alias("h"), F.octet_length("value").alias("n")
     )
-    tombs = per_pos.where(F.col("value").isNull()).select(
+    per_pos = slim.groupBy(*S.POSITION).agg(
+        F.count(F.lit(1)).alias("rows"), *[F.first(c).alias(c) for c in ("key", "h", "n")]
+    )
+    tombs = per_pos.where(F.col("h").isNull()).select(
         "topic", "partition", "offset", F.col("rows").alias("copies")
     )
     msgs = (
-        per_pos.where(F.col("value").isNotNull())
-        .groupBy("topic", "partition", "key", F.sha2(F.col("value"), 256).alias("h"), F.octet_length("value").alias("n"))
+        per_pos.where(F.col("h").isNotNull())
+        .groupBy("topic", "partition", "key", "h", "n")
         .agg(F.min("offset").alias("offset"), F.sum("rows").alias("copies"))
         .select("topic", "partition", "offset", "copies")
     )
@@ -130,7 +134,7 @@ def redelivery_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def key_change_counts(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Per topic, the k keys with the most records, with their share of the topic."""
-    d = S.distinct_records(records(spark, data_dir)).where(F.col("value").isNotNull())
+    d = S.distinct_records(records(spark, data_dir).where(F.col("value").isNotNull()).select(*S.POSITION, "key"))
     per_key = d.groupBy("topic", "key").agg(F.count(F.lit(1)).alias("records"))
     w = Window.partitionBy("topic").orderBy(F.col("records").desc(), F.col("key").asc())
     top = per_key.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
@@ -146,9 +150,11 @@ def key_change_counts(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
 
 def schema_version_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Framed records per topic, schema id and UTC day, with the registered version of the id."""
-    d = S.distinct_records(records(spark, data_dir)).where(wire.framed("value"))
-    usage = d.groupBy(
-        "topic", wire.schema_id("value").alias("schema_id"), utc_day(F.col("timestamp")).alias("day")
+    slim = records(spark, data_dir).where(wire.framed("value")).select(
+        *S.POSITION, "timestamp", wire.schema_id("value").alias("schema_id")
+    )
+    usage = S.distinct_records(slim).groupBy(
+        "topic", "schema_id", utc_day(F.col("timestamp")).alias("day")
     ).agg(F.count(F.lit(1)).alias("records"))
     reg = registry_table(spark, data_dir).groupBy("subject", "schema_id").agg(F.min("version").alias("version"))
     # the registry is a metadata table: broadcast it
