@@ -64,6 +64,15 @@ def test_secrets_by_form_and_by_tokens(spark, odd, tokenizers_dir):
     assert all(r.secrets == [] for r in secrets.scan_secrets(odd, ranks).collect())
 
 
+def test_random_strings_with_a_late_digit_or_none(spark, tokenizers_dir):
+    ranks = secrets.load_ranks(spark, f"{tokenizers_dir}/byte_bpe_50k.tiktoken")
+    # random strings made up for this test, each the only one of its text
+    texts = ["kQzXvWbTjRpLm4HsGdYc", "is kQzXvWbTjRpLmHsGdYcNf", "Rindfleischetikettierung", "=" * 40]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    spans = {r.doc_id: [tuple(s) for s in r.secrets] for r in secrets.scan_secrets(docs, ranks).collect()}
+    assert spans == {0: [("random", 0, 20)], 1: [("random", 3, 24)], 2: [], 3: []}
+
+
 def test_contamination_against_brute_force(spark, odd):
     words = [f"w{i}" for i in range(30)]
     items = spark.createDataFrame([(1, " ".join(words)), (2, "short item"), (3, None), (4, "!!")], "item_id long, text string")

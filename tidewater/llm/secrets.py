@@ -33,17 +33,16 @@ LONG_HEX = re.compile(r"[0-9a-f]{24,}")
 RUN = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 #: Fewer characters than this for each token mark a random string.
 CHARS_PER_TOKEN = 2.3
+#: The same for strings without a digit, as rare compound words come close to the limit above.
+LETTERS_PER_TOKEN = 2.2
 
 #: Strings that look random but are no secrets: UUIDs, and digests that are named as such.
 UUID = re.compile(r"[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}")
 DIGEST_NAME = re.compile(r"(md5|sha-?(1|224|256|384|512)|checksum|digest|commit|etag|integrity)\W{0,3}$", re.IGNORECASE)
 DIGEST = re.compile(r"([0-9A-Fa-f]{32}|[0-9A-Fa-f]{40}|[0-9A-Fa-f]{56}|[0-9A-Fa-f]{64}|[0-9A-Fa-f]{96}|[0-9A-Fa-f]{128}|sha\d+-[A-Za-z0-9+/=]+)")
 
-#: A text without a match of this has no span of any kind; it may match more than the patterns above.
-MAYBE = (
-    r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]|AKIA[A-Z0-9]{16}|[0-9a-f]{24}"""
-    r"""|[A-Za-z+/_=-]{19}[A-Za-z+/_=-]*[0-9]|[A-Za-z0-9+/_=-]*[0-9][A-Za-z0-9+/_=-]{10}"""
-)
+#: A text without a match of this has no span of any kind: every pattern but ASSIGN needs a run of 20 characters.
+MAYBE = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]|[A-Za-z0-9+/_=-]{20}"""
 
 
 def load_ranks(spark: SparkSession, path: str) -> Broadcast:
@@ -60,11 +59,12 @@ def _encoding(ranks: bytes) -> tiktoken.Encoding:
 
 def _is_random(text: str, start: int, end: int, encoding: tiktoken.Encoding) -> bool:
     run = text[start:end]
-    if not (any(c.isdigit() for c in run) and any(c.isalpha() for c in run)):
+    if not any(c.isalpha() for c in run):
         return False
     if UUID.fullmatch(run) or DIGEST.fullmatch(run) and DIGEST_NAME.search(text, max(0, start - 20), start):
         return False
-    return len(run) < CHARS_PER_TOKEN * len(encoding.encode_ordinary(run))
+    limit = CHARS_PER_TOKEN if any(c.isdigit() for c in run) else LETTERS_PER_TOKEN
+    return len(run) < limit * len(encoding.encode_ordinary(run))
 
 
 def find_spans(text: str, encoding: tiktoken.Encoding) -> list[tuple[int, int, int]]:
