@@ -101,6 +101,13 @@ def test_language_of_held_out_texts(spark, odd):
     assert {r.lang_pred for r in language.identify_languages(odd, ()).collect()} == {"und"}
 
 
+def test_language_made_of_copies_is_sampled_whole(spark):
+    others = [f"le chat numéro {i} est assis" for i in range(40)]
+    rows = [("the cat sat on the mat", "aa")] * 50 + [("une copie", "bb")] * 20_000 + [(t, "bb") for t in others]
+    samples = dict(language.sample_languages(spark.createDataFrame(rows, "text string, lang string")))
+    assert samples["aa"] == "the cat sat on the mat" and all(t in samples["bb"] for t in [*others, "une copie"])
+
+
 def test_suffix_automaton_accepts_exactly_the_substrings():
     text = [1, 2, 1, 1, 2, 3, 1, 2]
     step, found = language.suffix_automaton(text), set()

@@ -18,7 +18,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.batches import with_text_columns
@@ -148,21 +148,24 @@ def sample_languages(
 ) -> tuple[tuple[str, str], ...]:
     """Sample each language's labelled texts: about ``texts`` of them, ``chars`` characters of each.
 
-    Rows without text or label are left out.  Equal texts count once.
+    Rows without text or label are left out.  Equal texts count once, so a language of
+    many copies is sampled like any other; each has one text at least.
     """
     rows = labelled.where(F.col(lang).isNotNull() & (F.length(F.trim(text)) > 0)).select(F.col(lang).alias("lang"), F.col(text).alias("text"))
-    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    rows = rows.withColumn("hash", F.xxhash64("text"))
+    draw = F.pmod("hash", F.lit(1_000_003)) / 1_000_003
+    sizes = rows.select("lang", "hash").distinct().groupBy("lang").agg(F.count("*").alias("n"), F.min(draw).alias("least")).collect()
     if not sizes:
         return ()
     share = F.lit(0.0)
-    for name, n in sizes.items():
-        share = F.when(F.col("lang") == name, min(1.0, 2 * texts / n)).otherwise(share)
-    draw = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003
+    for r in sizes:
+        share = F.when(F.col("lang") == r["lang"], max(r["least"], min(1.0, 2 * texts / r["n"]))).otherwise(share)
     drawn = rows.where(draw <= share).select("lang", F.substring("text", 1, chars).alias("text")).distinct()
-    found: dict[str, list[str]] = {name: [] for name in sorted(sizes)}
-    for r in drawn.orderBy(F.xxhash64("text"), "text").limit(4 * texts * len(sizes)).collect():
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text"))
+    found: dict[str, list[str]] = {name: [] for name in sorted(r["lang"] for r in sizes)}
+    for r in drawn.withColumn("place", place).where(F.col("place") <= texts).orderBy("lang", "place").collect():
         found[r["lang"]].append(r["text"])
-    return tuple((name, " ".join(parts[:texts])) for name, parts in found.items() if parts)
+    return tuple((name, " ".join(parts)) for name, parts in found.items())
 
 
 def identify_languages(df: DataFrame, samples: tuple[tuple[str, str], ...], text: str = "text", keep: list[str] | None = None) -> DataFrame:
