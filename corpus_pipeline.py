@@ -23,8 +23,15 @@ def _tokenizer(name: str) -> str:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop texts in no language, and name the language of those that lack it."""
-    told = language.identify_languages(docs, language.sample_languages(docs))
+    """Drop texts in no language, and name the language of those that lack it.
+
+    If no document has a label, there is nothing to tell languages by: all texts
+    with a letter stay, and their language stays null.
+    """
+    samples = language.sample_languages(docs)
+    if not samples:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    told = language.identify_languages(docs, samples)
     known = told.where(F.col("lang_pred") != language.UNKNOWN)
     return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
