@@ -6,9 +6,12 @@ import re
 import struct
 import zipfile
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tidewater.llm import fingerprints, jaccard, substrings, warc
+from tidewater.llm.words import mix
 from tidewater.session import work_dir
 
 
@@ -90,6 +93,25 @@ def test_fingerprints_follow_similarity(docs):
         assert by_text.setdefault(text, rows[key].fingerprint) == rows[key].fingerprint
 
 
+def test_long_unrelated_texts_have_unlike_fingerprints():
+    texts = [" ".join(f"{name}{i}" for i in range(400_000)) for name in "ab"]
+    a, b = fingerprints.fingerprints(pa.array(texts))
+    assert (a == b).sum() <= 1
+
+
+def test_fingerprints_estimate_weighted_similarity():
+    rng, found, wanted = random.Random(3), [], []
+    for k in range(60):
+        counts = [[rng.choice([1, 1, 2, 5, 9]) for _ in range(40)] for _ in range(2)]
+        ids = np.arange(40, dtype=np.uint64) + np.uint64(1000 * k + 3)
+        draws = mix(ids)[:, None] * fingerprints.FACTORS
+        a, b = (fingerprints._weighted(draws, np.array(c)).min(axis=0) & fingerprints.NAME for c in counts)
+        found.append((a == b).mean())
+        wanted.append(sum(map(min, *counts)) / sum(map(max, *counts)))
+    errors = np.array(found) - wanted
+    assert abs(errors.mean()) < 0.03 and np.sqrt((errors**2).mean()) < 0.08
+
+
 @pytest.mark.parametrize("operator", [jaccard.similar_documents, substrings.remove_repeated_passages, fingerprints.compare_with_edits])
 def test_empty_table(docs, operator):
     assert operator(docs.limit(0)).collect() == []

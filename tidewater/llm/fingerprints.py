@@ -2,7 +2,7 @@
 
 A document is a set of shingles weighted by how often they occur.  Each sample
 picks one shingle and a level of its weight by gamma-distributed draws that
-depend on the shingle alone.  Two documents pick the same with a probability
+depend on the whole shingle alone, and keeps a hash of both.  Two documents pick the same with a probability
 equal to their generalised Jaccard similarity, so the share of samples that
 agree estimates it: with 64 samples the standard error is at most 0.0625.
 """
@@ -10,7 +10,6 @@ agree estimates it: with 64 samples the standard error is at most 0.0625.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 from hashlib import sha256
 
 import numpy as np
@@ -20,54 +19,58 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.llm.batches import with_text_columns
-from tidewater.llm.words import shingle_counts, slices
+from tidewater.llm.words import mix, shingle_counts, slices
 from tidewater.session import ship_package
 
 SAMPLES = 64
 #: Shingles drawn for at once.
-PIECE = 8192
-_ROW_BITS = 14
+PIECE = 2048
+#: One odd factor for each sample turns a scrambled shingle into a draw.
+FACTORS = mix(np.arange(1, SAMPLES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
+#: The low bits of a draw, which name the shingle and level; the others order the draws.
+NAME = np.uint64(0xFFFF)
 
 
-@lru_cache(maxsize=1)
-def _draws() -> tuple[np.ndarray, ...]:
-    """Draws r, log c ~ Gamma(2, 1) and beta ~ U(0, 1), and what they give for weight 1.
+def _exponential(draws: np.ndarray) -> np.ndarray:
+    """Exponentially distributed numbers, rising with the draws."""
+    return -np.log1p(-((draws >> np.uint64(12)) + 0.5) * 2.0**-52)
 
-    A shingle takes 64 neighbours from a row of 128, so that rows and places
-    in them make a million different vectors of draws from a small table.
+
+def _weighted(draws: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The draws of shingles that occur more than once.
+
+    With three exponential draws a, b and e, both c = a + b and r = e + log(c / a) follow
+    Gamma(2, 1), and beta = e / r is uniform.  For weight 1 the sampled value is a itself,
+    so shingles that occur once need a single draw and no logarithm.
     """
-    random = np.random.Generator(np.random.PCG64(20_240_501))
-    shape = (1 << _ROW_BITS, 2 * SAMPLES)
-    r = random.gamma(2.0, size=shape).astype(np.float32)
-    log_c = np.log(random.gamma(2.0, size=shape)).astype(np.float32)
-    beta = random.random(size=shape, dtype=np.float32)
-    views = [np.lib.stride_tricks.sliding_window_view(x.ravel(), SAMPLES) for x in (r, log_c, beta, log_c + r * (beta - 1))]
-    return tuple(views)
+    a, b, e = _exponential(draws), _exponential(mix(draws + np.uint64(1))), _exponential(mix(draws + np.uint64(2)))
+    r = e + np.log1p(b / a)
+    level = np.floor(np.log(weights)[:, None] / r + e / r)
+    value = -np.expm1(-(a + b) * np.exp(e - r * (level + 1)))
+    order = (np.minimum(value, 1 - 2.0**-52) * 2.0**64).astype(np.uint64)
+    name = mix(draws + mix(level.astype(np.uint64)))
+    return np.where(level > 0, order & ~NAME | name & NAME, draws)
 
 
 def fingerprints(texts: pa.Array) -> np.ndarray:
     """One row of :data:`SAMPLES` 16-bit samples for each text; a text without words has zeros only."""
     ids, weights, first = shingle_counts(texts)
-    r, log_c, beta, single = _draws()
-    place = ((ids >> np.uint64(20)) & np.uint64((1 << _ROW_BITS) - 1)) * np.uint64(2 * SAMPLES) + (ids & np.uint64(SAMPLES - 1))
-    place = place.astype(np.int64)
-    least = np.full((len(texts), SAMPLES), np.inf, dtype=np.float32)
+    # only 0 is scrambled to 0, which every factor would leave as it is; no id plus 3 is 0
+    ids = mix(ids + np.uint64(3))
+    least = np.full((len(texts), SAMPLES), np.iinfo(np.uint64).max, dtype=np.uint64)
     filled = np.flatnonzero(np.diff(first))
     starts = first[filled]
     for begin in range(0, len(ids), PIECE):
         piece = slice(begin, min(begin + PIECE, len(ids)))
-        value = single[place[piece]]
+        draws = ids[piece][:, None] * FACTORS
         heavy = np.flatnonzero(weights[piece] > 1)
         if len(heavy):
-            at = place[piece][heavy]
-            level = np.floor(np.log(weights[piece][heavy])[:, None] / r[at] + beta[at])
-            value[heavy] = log_c[at] - r[at] * (level - beta[at] + 1)
+            draws[heavy] = _weighted(draws[heavy], weights[piece][heavy])
         a, b = np.searchsorted(starts, begin, side="right") - 1, np.searchsorted(starts, piece.stop, side="left")
         cuts = np.maximum(starts[a:b], begin) - begin
         owners = filled[a:b]
-        least[owners] = np.minimum(least[owners], np.minimum.reduceat(value, cuts, axis=0))
-    bits = least.view(np.uint32)
-    out = ((bits * np.uint32(0x9E3779B1)) >> np.uint32(16)).astype(np.uint16)
+        least[owners] = np.minimum(least[owners], np.minimum.reduceat(draws, cuts, axis=0))
+    out = (least & NAME).astype(np.uint16)
     out[np.diff(first) == 0] = 0
     return out
 
