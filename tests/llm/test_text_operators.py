@@ -89,6 +89,15 @@ def test_contamination_against_brute_force(spark, odd):
     assert decontamination.find_contamination(docs, items.limit(0)).where("n_hit > 0").count() == 0
 
 
+def test_benchmark_stays_out_of_the_driver(spark, monkeypatch):
+    items = spark.range(3000).selectExpr("id AS item_id", "concat_ws(' ', transform(sequence(1, 20), i -> concat('w', id, 'x', i))) AS text")
+    docs = items.where("item_id % 100 = 0").selectExpr("item_id AS doc_id", "concat('so ', text) AS text")
+    monkeypatch.setattr(type(items), "toLocalIterator", None)
+    for limit in (64, decontamination.FILTER_BYTES):
+        found = decontamination.find_contamination(docs, items, limit=limit).collect()
+        assert len(found) == 30 and all((r.n_words, r.n_hit, r["items"]) == (21, 20, [str(r.doc_id)]) for r in found)
+
+
 def test_language_of_held_out_texts(spark, odd):
     parts = {"aa": "the cat sat on the mat and then ate ", "bb": "le chat est assis sur la chaise où il "}
     rows = [(i, (text * 3)[i % 9 :], lang) for i, (lang, text) in enumerate([*parts.items()] * 10)]
