@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 
 from tidewater.llm import fingerprints, jaccard, substrings, warc
-from tidewater.llm.words import mix
+from tidewater.llm.words import mix, shingle_counts
 from tidewater.session import work_dir
 
 
@@ -64,6 +64,12 @@ def test_groups_equal_all_pairs(docs):
     assert got == {k: (len(sets[k]), find(k)) for k in ids}
 
 
+def test_different_short_texts_share_no_key():
+    ids, _, first = shingle_counts(pa.array([f"word{i}" for i in range(50)] + [f"a b c d e{i} f" for i in range(50)]))
+    keys, _ = jaccard.index_keys(ids, first)
+    assert len(np.unique(keys)) == len(keys) == 100
+
+
 def test_passages_equal_brute_force(docs):
     seen, want = {}, {}
     for r in sorted(docs.collect(), key=lambda r: r.doc_id):

@@ -8,8 +8,8 @@ any ``d + 1`` segments must be equal in both, so each set needs to be indexed
 under its first ``d + 1`` segments only, empty ones left aside.  Which index is
 used depends on its cost:
 
-* Sets of up to six shingles can differ in one.  They are indexed as a whole and
-  with each shingle left out, which is far more selective than segments would be.
+* Sets of up to six shingles can differ in one.  They are indexed as a whole and, from
+  four shingles on, with each left out, which is far more selective than segments would be.
 * Larger sets are indexed by segments, for the band of their own size and, if
   a similar set can be that large, for the next band.
 * The rare set with too few segments in use is also indexed by single shingles.
@@ -95,7 +95,8 @@ def index_keys(ids: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarr
     whole = _sums(mix(ids), first)
     keys.append(mix(whole[small]))
     owners.append(np.flatnonzero(small))
-    part = small[owner]
+    # a set of three or fewer is similar to no part of itself
+    part = (small & (sizes > 3))[owner]
     keys.append(mix(whole[owner[part]] - mix(ids[part])))
     owners.append(owner[part])
 
