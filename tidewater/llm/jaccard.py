@@ -6,7 +6,7 @@ into segments by a hash, more of them for larger sets, and every set is indexed
 by what it has in each segment.  If two sets may differ in ``d`` shingles, one of
 any ``d + 1`` segments must be equal in both, so each set needs to be indexed
 under its first ``d + 1`` segments only, empty ones left aside.  Which index is
-used depends on its cost:
+used depends on the size of the set:
 
 * Sets of up to six shingles can differ in one.  They are indexed as a whole and, from
   four shingles on, with each left out, which is far more selective than segments would be.
