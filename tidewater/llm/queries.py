@@ -11,7 +11,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import bpe, decontamination, fingerprints, jaccard, language, secrets, sharding, substrings, toxicity, warc
+from tidewater.llm import (
+    bpe, decontamination, fingerprints, jaccard, language, personal_data, prefix_trie, secrets, sharding, substrings,
+    toxicity, turn_repair, warc,
+)
+from tidewater.llm.steps import stored
 from tidewater.session import work_dir
 
 
@@ -134,3 +138,47 @@ def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies that every document belongs to."""
     return jaccard.similar_documents(_table(spark, data_dir, "documents"))
+
+
+def repaired_conversations(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """The faults of every conversation, its cheapest repair and a digest of the repaired turns.
+
+    ``conversations`` names them all; one without turns has nothing to repair.
+    """
+    spark = turns.sparkSession
+    plan = stored(turn_repair.plan_repairs(turns), work_dir(spark, "turn-repairs") + "/plan")
+    digests = turn_repair.digest_turns(turn_repair.repair_turns(turns, plan))
+    counts = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
+    return (
+        conversations.select("conv_id").distinct().join(plan, "conv_id", "left").join(digests, "conv_id", "left")
+        .select(
+            "conv_id",
+            *[F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in counts],
+            F.coalesce("audit", F.lit("")).alias("audit"),
+            F.coalesce("sha256", F.sha2(F.lit("").cast("binary"), 256)).alias("repaired_sha256"),
+        )
+    )
+
+
+def conversation_prefixes(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Every prefix that conversations start with: who shares it, and what caching it saves."""
+    return prefix_trie.prefix_trie(turns, conversations)
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in every document: counts by kind, and all spans."""
+    found = personal_data.find_personal_data(_table(spark, data_dir, "documents"), keep=["doc_id"])
+
+    def joined(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind):
+        return F.size(F.filter("personal", lambda s: s["kind"] == kind)).cast("long")
+
+    return found.select(
+        "doc_id",
+        *[count(k).alias(f"n_{k}") for k in personal_data.FORMED],
+        F.sha2(joined(F.filter("personal", lambda s: s["kind"] != "context")), 256).alias("base_sha256"),
+        joined(F.col("personal")).alias("spans"),
+        count("context").alias("n_context"),
+    )
