@@ -168,3 +168,27 @@ def test_words_split_only_at_ascii_space():
     texts = ["a b c", "", "x\x1cy\x0bz", " lead"]
     counts = find_words(pa.array(texts), SPACED[0]).counts.tolist()
     assert counts == [len(re.findall(r"[^\x20\x09-\x0D]+", t)) for t in texts]
+
+
+def test_negation_and_report_soften_insults_and_threats():
+    # made-up sentences
+    score = toxicity.Matcher(toxicity.Grammar()).score
+    assert min(score("I'm not joking you moron"), score("I will kill you"), score("kill, you"), score("I'll kill\tyou")) > 0.5
+    assert max(score("You are not an idiot"), score("I will not kill you"), score("They said he would kill them")) < 0.5
+
+
+def test_toxicity_prefilter_keeps_every_match(spark):
+    # made-up sentences
+    texts = ["I will kill\tyou", "kill, you", "KILL\u00a0YOU", "a skilled kiln"]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    matcher = toxicity.Matcher(toxicity.Grammar())
+    assert [r.toxicity for r in toxicity.score_toxicity(docs, matcher.grammar).collect()] == [matcher.score(t) for t in texts]
+
+
+def test_samples_come_from_all_parts_of_a_text(spark):
+    from tidewater.llm.batches import pieces
+
+    text = "".join(chr(0x4E00 + k) for k in range(10_000))
+    df = spark.createDataFrame([(text,), ("short",), (None,)], "text string")
+    long, short, none = [r[0] for r in df.select(pieces(F.col("text"), 400, 4)).collect()]
+    assert (long[0], long[-1], len(long), short, none) == (text[0], text[-1], 403, "short", None)

@@ -17,7 +17,6 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +24,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.batches import with_text_columns
+from tidewater.llm.batches import pieces, with_text_columns
+from tidewater.llm.memory import held
 
 #: Labelled documents of each class, and characters of each, that the grammar is fitted to at most.
+#: Longer texts give pieces from their beginning to their end.
 SAMPLE_TEXTS = 3000
 SAMPLE_CHARS = 8000
 #: A learned word must explain so many documents that no other word does, and be right so often.
@@ -44,8 +45,9 @@ INSULTS = ("idiot", "moron", "stupid", "scum", "loser", "worthless", "pathetic",
 
 #: Patterns over clause letters, the worst first, each with the toxicity expected before any label is seen.
 PATTERNS = (
-    ("denied insult", re.compile(r"N.{0,2}I"), 0.3),
-    ("reported insult", re.compile(r"R.{0,4}I"), 0.35),
+    # a negation before somebody is addressed belongs to another phrase: "not joking, you ..."
+    ("denied insult or threat", re.compile(r"N[^T]{0,2}[IK]"), 0.3),
+    ("reported insult or threat", re.compile(r"R.{0,4}[IK]"), 0.35),
     ("insult at a target", re.compile(r"T.{0,3}I|I.{0,2}T"), 0.95),
     ("threat to a target", re.compile(r"K.{0,1}T"), 0.8),
     ("insult", re.compile(r"I"), 0.85),
@@ -76,9 +78,8 @@ class Matcher:
         insult += [re.escape(s) for s in grammar.stems]
         self.insult = re.compile(rf"(?:{'|'.join(insult)})") if insult else None
         self.letters = {w: c for c, ws in (("K", THREATS), ("T", TARGETS), ("N", NEGATIONS), ("R", REPORTS)) for w in ws}
-        starts = sorted({*grammar.words, *grammar.stems, *(f"{k} " for k in THREATS)})
-        #: A text without a match of this matches no pattern.
-        self.maybe = "|".join(map(re.escape, starts))
+        #: A text without a match of this matches no pattern, as each needs an insult or a threat.
+        self.maybe = "|".join([*map(re.escape, sorted({*grammar.words, *grammar.stems})), *(rf"{k}\b" for k in THREATS)])
 
     def letter(self, word: str) -> str:
         return "I" if self.insult is not None and self.insult.match(word) else self.letters.get(word, ".")
@@ -104,11 +105,6 @@ class Matcher:
         return max([self.grammar.clean, *(self.grammar.weights[k] for k in self.patterns(text))])
 
 
-@lru_cache(maxsize=2)
-def _matcher(grammar: Grammar) -> Matcher:
-    return Matcher(grammar)
-
-
 def _features(text: str) -> dict[str, str]:
     """The words of a text and their beginnings, marked by a star, each with its neighbours."""
     words = _WORD.findall(text.lower())
@@ -176,14 +172,14 @@ def train_grammar(documents: DataFrame, labels: DataFrame, key: str = "doc_id",
     """Fit a grammar to a sample of labelled documents.
 
     The sample is drawn by the hash of the key: at most :data:`SAMPLE_TEXTS` of
-    each class, of which longer texts than :data:`SAMPLE_CHARS` are passed over.
+    each class, and :data:`SAMPLE_CHARS` characters of each.
     Rows without a key, text or label are left out.  Without any toxic example
     the grammar keeps its own words and weights.
     """
     known = labels.where(F.col(label).isin(0, 1)).select(F.col(key).alias("key"), F.col(label).alias("label"))
     order = F.xxhash64("key")
     drawn = [known.where(F.col("label") == y).orderBy(order, "key").limit(SAMPLE_TEXTS) for y in (0, 1)]
-    texts = documents.select(F.col(key).alias("key"), F.col(text).alias("text")).where(F.length("text") <= SAMPLE_CHARS)
+    texts = documents.select(F.col(key).alias("key"), pieces(F.col(text), SAMPLE_CHARS).alias("text"))
     # the sample's keys are a table of bounded size
     rows = texts.join(F.broadcast(drawn[0].unionByName(drawn[1])), "key").select("label", "text").distinct().collect()
     found = {y: sorted(r["text"] for r in rows if r["label"] == y) for y in (0, 1)}
@@ -195,7 +191,7 @@ def score_toxicity(df: DataFrame, grammar: Grammar, text: str = "text", keep: li
     sent = df.sparkSession.sparkContext.broadcast(grammar)
 
     def compute(texts: pa.Array) -> list[pa.Array]:
-        matcher = _matcher(sent.value)
+        matcher = held("toxicity", sent.value, lambda: Matcher(sent.value))
         flagged = pc.fill_null(pc.match_substring_regex(texts, matcher.maybe, ignore_case=True), False)
         flags = flagged.to_numpy(zero_copy_only=False)
         scores = np.full(len(texts), matcher.grammar.clean)
