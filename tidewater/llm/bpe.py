@@ -18,7 +18,6 @@ from __future__ import annotations
 import json
 import re
 from array import array
-from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -28,16 +27,13 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.llm.batches import with_text_columns
+from tidewater.llm.memory import Remembered, held
 
 #: How byte-level models cut a text into words before merging.
 WORD = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: White space in the sense of that pattern, as a character class.
-_SPACE = r"\t\n\v\f\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-#: Cuts a text at white space only.  No word crosses these cuts, so each chunk can be encoded alone.
-CHUNK = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
-#: Encoded chunks that a Python worker remembers, and tested pairs of tokens.
-REMEMBERED = 250_000
-#: Longer chunks are not remembered.
+#: The latest encoded words that a Python worker remembers, and tested pairs of tokens.
+REMEMBERED = 200_000
+#: Longer words are not remembered.
 REMEMBERED_LENGTH = 64
 
 _NEVER = 1 << 60
@@ -63,25 +59,6 @@ def token_bytes(spec: dict) -> list[bytes]:
     return out
 
 
-class _Chunks(dict):
-    """Token ids of chunks as little-endian 32-bit integers, made on demand."""
-
-    def __init__(self, codec: Encoder) -> None:
-        super().__init__()
-        self.codec = codec
-
-    def __missing__(self, chunk: str) -> bytes:
-        codec, ids = self.codec, []
-        for word in codec.find_words(chunk):
-            ids += codec.encode_word(word.encode("utf-8"))
-        packed = array("I", ids).tobytes()
-        if len(chunk) <= REMEMBERED_LENGTH:
-            if len(self) >= REMEMBERED:
-                self.clear()
-            self[chunk] = packed
-        return packed
-
-
 class Encoder:
     """One vocabulary, ready to encode."""
 
@@ -104,7 +81,7 @@ class Encoder:
             self.rank[pair] = rank
             if self.parts[whole] is None:
                 self.parts[whole], self.made_at[whole] = pair, rank
-        self.pairs: dict[int, bool] = {}
+        self.pairs = Remembered(lambda pair: self._stay_apart(pair >> 32, pair & 0xFFFFFFFF), REMEMBERED)
         self.edges: dict[tuple[int, int], list[tuple[int, int]]] = {}
         self.automaton = ahocorasick.Automaton()
         reachable = [True] * size
@@ -115,7 +92,15 @@ class Encoder:
             if reachable[i]:
                 self.automaton.add_word(self.bytes_of[i].decode("latin-1"), (i, len(self.bytes_of[i])))
         self.automaton.make_automaton()
-        self.chunks = _Chunks(self)
+        self.words = Remembered(self._pack, REMEMBERED)
+
+    def _pack(self, word: str) -> bytes:
+        return array("I", self.encode_word(word.encode("utf-8"))).tobytes()
+
+    def _encode_plain(self, text: str) -> bytes:
+        """Token ids of a text without added tokens."""
+        words = self.words
+        return b"".join([words[w] if len(w) <= REMEMBERED_LENGTH else self._pack(w) for w in self.find_words(text)])
 
     def _edge(self, token: int, side: int) -> list[tuple[int, int]]:
         """The pieces that stand at one edge of a token while it is merged, each with the rank that ends it."""
@@ -155,13 +140,7 @@ class Encoder:
                 before = last[start]
                 if before < 0:
                     continue
-                pair = before << 32 | token
-                fits = pairs.get(pair)
-                if fits is None:
-                    if len(pairs) >= REMEMBERED:
-                        pairs.clear()
-                    fits = pairs[pair] = self._stay_apart(before, token)
-                if not fits:
+                if not pairs[before << 32 | token]:
                     continue
             last[end] = token
         out, at = [], len(word)
@@ -173,19 +152,8 @@ class Encoder:
     def encode(self, text: str) -> bytes:
         """Token ids of a text as little-endian 32-bit integers."""
         if not any(t in text for t in self.added):
-            return b"".join(map(self.chunks.__getitem__, CHUNK.findall(text)))
-        parts = self.split_added.split(text)
-        return b"".join(self.added.get(p) or b"".join(map(self.chunks.__getitem__, CHUNK.findall(p))) for p in parts)
-
-
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> Encoder:
-    return Encoder(definition)
-
-
-@lru_cache(maxsize=1)
-def _decoder(definition: str) -> list[bytes]:
-    return token_bytes(json.loads(definition))
+            return self._encode_plain(text)
+        return b"".join(self.added.get(p) or self._encode_plain(p) for p in self.split_added.split(text))
 
 
 def decode(ids: bytes, bytes_of: list[bytes]) -> str:
@@ -207,7 +175,7 @@ def encode_texts(df: DataFrame, vocabulary: Broadcast, text: str = "text", keep:
     """
 
     def compute(texts: pa.Array) -> list[pa.Array]:
-        encode = _encoder(vocabulary.value).encode
+        encode = held("bpe", ("encoder", vocabulary.value), lambda: Encoder(vocabulary.value)).encode
         return [pa.array([encode(t) if t else b"" for t in texts.to_pylist()], pa.binary())]
 
     return with_text_columns(df, compute, "token_ids binary", text, keep)
@@ -216,7 +184,7 @@ def encode_texts(df: DataFrame, vocabulary: Broadcast, text: str = "text", keep:
 def decode_texts(df: DataFrame, vocabulary: Broadcast, ids: str = "token_ids", keep: list[str] | None = None) -> DataFrame:
     """Add ``decoded``: the text of each row's token ids; null or no ids give an empty text."""
     def compute(packed: pa.Array) -> list[pa.Array]:
-        bytes_of = _decoder(vocabulary.value)
+        bytes_of = held("bpe", ("decoder", vocabulary.value), lambda: token_bytes(json.loads(vocabulary.value)))
         return [pa.array([decode(b, bytes_of) if b else "" for b in packed.to_pylist()], pa.string())]
 
     return with_text_columns(df, compute, "decoded string", ids, keep, kind="binary")

@@ -13,7 +13,6 @@ passes however long a text is and costs one extra phrase a block at most.
 from __future__ import annotations
 
 import math
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +20,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.llm.batches import with_text_columns
+from tidewater.llm.batches import pieces, with_text_columns
+from tidewater.llm.memory import held
 from tidewater.llm.words import text_bytes
 
 #: Labelled texts sampled for each language, and characters taken of each: the bound on what the model is fitted to.
@@ -112,7 +112,6 @@ class Parser:
         return count
 
 
-@lru_cache(maxsize=2)
 def _parsers(samples: tuple[tuple[str, str], ...]) -> list[tuple[str, Parser]]:
     return [(language, Parser(text)) for language, text in samples]
 
@@ -129,7 +128,7 @@ def _blocks(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _identify(texts: pa.Array, samples: tuple[tuple[str, str], ...]) -> list[pa.Array]:
     blocks, columns = _blocks(texts)
-    parsers = _parsers(samples)
+    parsers = held("language", samples, lambda: _parsers(samples))
     costs = np.zeros((len(parsers), len(texts)))
     for k, (_, parser) in enumerate(parsers):
         total = np.r_[0, np.cumsum(parser.phrases(blocks))]
@@ -146,7 +145,7 @@ def _identify(texts: pa.Array, samples: tuple[tuple[str, str], ...]) -> list[pa.
 def sample_languages(
     labelled: DataFrame, text: str = "text", lang: str = "lang", texts: int = SAMPLE_TEXTS, chars: int = SAMPLE_CHARS
 ) -> tuple[tuple[str, str], ...]:
-    """Sample each language's labelled texts: about ``texts`` of them, ``chars`` characters of each.
+    """Sample each language's labelled texts: about ``texts`` of them, ``chars`` characters of each, from all its parts.
 
     Rows without text or label are left out.  Equal texts count once, so a language of
     many copies is sampled like any other; each has one text at least.
@@ -160,7 +159,7 @@ def sample_languages(
     share = F.lit(0.0)
     for r in sizes:
         share = F.when(F.col("lang") == r["lang"], max(r["least"], min(1.0, 2 * texts / r["n"]))).otherwise(share)
-    drawn = rows.where(draw <= share).select("lang", F.substring("text", 1, chars).alias("text")).distinct()
+    drawn = rows.where(draw <= share).select("lang", pieces(F.col("text"), chars, 4).alias("text")).distinct()
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text"))
     found: dict[str, list[str]] = {name: [] for name in sorted(r["lang"] for r in sizes)}
     for r in drawn.withColumn("place", place).where(F.col("place") <= texts).orderBy("lang", "place").collect():

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import base64
 import re
-from functools import lru_cache
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -20,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.batches import with_text_columns
+from tidewater.llm.memory import held
 from tidewater.llm.bpe import WORD
 
 KINDS = ("assign", "access", "hex", "random")
@@ -51,7 +51,6 @@ def load_ranks(spark: SparkSession, path: str) -> Broadcast:
         return spark.sparkContext.broadcast(f.read())
 
 
-@lru_cache(maxsize=2)
 def _encoding(ranks: bytes) -> tiktoken.Encoding:
     merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
     return tiktoken.Encoding("ranks", pat_str=WORD, mergeable_ranks=merges, special_tokens={})
@@ -90,7 +89,7 @@ def scan_secrets(df: DataFrame, ranks: Broadcast, text: str = "text", keep: list
     """
 
     def compute(texts: pa.Array) -> list[pa.Array]:
-        encoding = _encoding(ranks.value)
+        encoding = held("secrets", ranks.value, lambda: _encoding(ranks.value))
         flagged = pc.fill_null(pc.match_substring_regex(texts, MAYBE), False)
         found = [find_spans(t, encoding) for t in texts.filter(flagged).to_pylist()]
         kinds, starts, ends, offsets, k = [], [], [], [0], 0
