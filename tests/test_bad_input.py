@@ -13,7 +13,7 @@ from tidewater.plans import landing, landing_jobs, topic_jobs
 from tidewater.session import work_dir
 from tidewater.sinks.lake import read_lake
 from tidewater.sources import landing as files
-from tidewater.streaming import fanout
+from tidewater.streaming import fanout, state
 from tidewater.streaming import landing as arrivals
 
 
@@ -107,8 +107,8 @@ def test_changes_without_a_key(spark, tmp_path):
     changes = spark.createDataFrame(rows, "topic string, partition int, offset long, key_id long, op string, tombstone boolean")
     got = topic_jobs.summarise_changes(changes).first().asDict()
     assert got == {"topic": "t", "snapshots": 1, "inserts": 2, "updates": 1, "deletes": 1, "tombstones": 1, "keys": 2, "live": 1}
-    fanout.merge_state_batch(spark, changes, f"{tmp_path}/state", 0, ["op", "partition", "offset"])
-    assert [(r.key_id, r.offset) for r in fanout.read_state(spark, f"{tmp_path}/state").collect()] == [(7, 2)]
+    state.merge_state_batch(spark, changes, f"{tmp_path}/state", 0, ["op", "partition", "offset"])
+    assert [(r.key_id, r.offset) for r in state.read_state(spark, f"{tmp_path}/state").collect()] == [(7, 2)]
 
 
 def test_header_names_that_differ_in_case():

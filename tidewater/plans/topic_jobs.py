@@ -15,6 +15,7 @@ from tidewater.functions import wire
 from tidewater.operators import changelog as C
 from tidewater.operators import json_events as J
 from tidewater.operators.decode import AvroColumn, decode_framed, decode_topic
+from tidewater.operators.messages import show_messages
 from tidewater.operators.registry import Registry, latest_versions
 from tidewater.sources import topics as S
 
@@ -80,6 +81,15 @@ def topic_batch_scan(
     return S.topic_batch_scan(records(spark, data_dir), topic, start_offset, end_offset)
 
 
+def topic_messages_decoded(spark: SparkSession, data_dir: str, topic: str | None = None) -> DataFrame:
+    """Every record of a topic, or of all, with its key and value as text, whatever their encoding."""
+    found = records(spark, data_dir)
+    if topic is not None:
+        found = found.where(F.col("topic") == topic)
+    slim = S.distinct_records(found.select(*S.POSITION, "key", "value"))
+    return show_messages(slim, registry(spark, data_dir))
+
+
 def route_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record tagged with the table route whose topic it matches exactly."""
     routes = {t.rsplit(".", 1)[1]: t for t in AVRO_CHANGE_TOPICS}

@@ -9,6 +9,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 _SHIPPED: set[str] = set()
+_MADE: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -57,4 +58,23 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, under the shared checkpoint root."""
-    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    folder = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    at, fs = hadoop_path(spark, folder)
+    _MADE.add(fs.makeQualified(at).toString())
+    return folder
+
+
+def hadoop_path(spark: SparkSession, path: str) -> tuple:
+    """A path and its file system, whichever store it is in."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return at, at.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def discard(spark: SparkSession, path: str) -> bool:
+    """Delete a file or folder within a :func:`work_dir` of this process; any other stays and gives False."""
+    at, fs = hadoop_path(spark, path)
+    full = fs.makeQualified(at).toString()
+    if not any(full == folder or full.startswith(f"{folder}/") for folder in _MADE):
+        return False
+    fs.delete(at, True)
+    return True
