@@ -124,3 +124,29 @@ def test_collisions_are_remembered_across_batches(spark, tmp_path):
         arrivals.landing_stream_load(spark, stream, f"{tmp_path}/root", f"{tmp_path}/checkpoint")
     report = {r.path.rsplit("/", 1)[-1]: r.status for r in arrivals.read_report(spark, f"{tmp_path}/root").collect()}
     assert report == {"x y.csv": "failed", "x-y.csv": "failed", "X_Y.csv": "failed", "z.csv": "loaded"}
+
+
+def test_odd_file_names_do_not_stop_the_others(spark):
+    names = ["/d/drop-1/données.csv", "/d/drop-1/sales (1).csv", "/d/elsewhere/x.csv", "/d/drop-1/good.csv"]
+    root = work_dir(spark, "odd-names")
+    report = {r.path: (r.table_name, r.status, r.rows) for r in landing.load_csv_files(spark, _listing(spark, dict.fromkeys(names, b"a\n1\n")), root).collect()}
+    assert report == {
+        names[0]: ("kaggle_données", "loaded", 1), names[1]: ("kaggle_sales_(1)", "loaded", 1),
+        names[2]: ("kaggle_x", "failed", None), names[3]: ("kaggle_good", "loaded", 1),
+    }
+    assert [r.a for r in spark.read.parquet(f"{root}/drop_1.db/kaggle_données").collect()] == [1]
+
+
+def test_json_keys_without_a_number_and_values_without_an_op(spark, tmp_path):
+    rows = [('{"id":"x"}', '{"op":"c","after":{"id":1}}'), ('{"id":2}', '{"after":{"id":1}}'), ('{"payload":{"id":3}}', '{"op":"d"')]
+    keys = spark.createDataFrame(rows, "key string, value string")
+    assert [r[0] for r in keys.select(json_events.json_key_id("key")).collect()] == [None, 2, 3]
+    topic = topic_jobs.CUSTOMERS_TOPIC
+    records = keys.select(F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"), F.lit(topic).alias("topic"),
+                          F.lit(0).alias("partition"), F.get_json_object("key", "$.id").alias("offset"))
+    records = records.withColumn("offset", F.coalesce(F.col("offset").try_cast("long"), F.length("value").cast("long") + 100))
+    records.write.parquet(f"{tmp_path}/topic_records.parquet")
+    spark.createDataFrame([("s", 1, 1, '"string"')], "subject string, version int, schema_id int, schema string").write.parquet(f"{tmp_path}/schema_subjects.parquet")
+    found = topic_jobs.poison_quarantine(spark, str(tmp_path)).collect()
+    assert sorted(bytes(r.value).decode() for r in found) == ['{"after":{"id":1}}', '{"op":"d"']
+    assert {r.reason for r in found} == {"bad_json"}

@@ -229,7 +229,7 @@ def poison_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     ).where(F.col("reason").isNotNull())
     json_part = J.parse_envelopes(
         d.where(F.col("topic").isin(*JSON_CHANGE_TOPICS)).select("topic", "partition", "offset", "value")
-    ).where(~F.col("json_ok"))
+    ).where(~F.col("json_ok") | F.col("env.op").isNull())
     return avro_part.select("topic", "partition", "offset", "reason", "value").unionByName(
         json_part.select("topic", "partition", "offset", F.lit("bad_json").alias("reason"), "value")
     )
