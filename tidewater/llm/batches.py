@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewater.llm.memory import task
 from tidewater.llm.words import slices
 from tidewater.session import ship_package
 
@@ -51,9 +52,10 @@ def with_text_columns(
     schema = T.StructType([*source.schema.fields[: len(kept)], *new.fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, batch.schema.names[at]):
-                columns = [*part.columns[: len(kept)], *compute(part.column(at))]
-                yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+        with task():
+            for batch in batches:
+                for part in slices(batch, batch.schema.names[at]):
+                    columns = [*part.columns[: len(kept)], *compute(part.column(at))]
+                    yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
     return source.mapInArrow(run, schema)

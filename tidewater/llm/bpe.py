@@ -32,7 +32,7 @@ from tidewater.llm.memory import Remembered, held
 #: How byte-level models cut a text into words before merging.
 WORD = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: The latest encoded words that a Python worker remembers, and tested pairs of tokens.
-REMEMBERED = 200_000
+REMEMBERED = 120_000
 #: Longer words are not remembered.
 REMEMBERED_LENGTH = 64
 

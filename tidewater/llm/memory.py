@@ -1,15 +1,36 @@
 """What Python workers keep between batches and tasks: results already made, within bounds.
 
-Workers serve one task after another, also those of later jobs.  What one operator has
-built there is given up as soon as another one starts, or all of it would add up.
+Workers serve one task after another, also those of later jobs.  What an operator has
+built there is given up when another one starts or when no task comes for :data:`IDLE`
+seconds, or it would stand beside what later jobs need.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Hashable
+import threading
+from collections.abc import Callable, Hashable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
+#: Seconds between two tasks of one job that a worker keeps its results.
+IDLE = 1.0
+
 _held: dict[str, dict] = {}
+_release: list[threading.Timer] = []
+
+
+@contextmanager
+def task() -> Iterator[None]:
+    """Keep results while a task runs and shortly after."""
+    while _release:
+        _release.pop().cancel()
+    try:
+        yield
+    finally:
+        timer = threading.Timer(IDLE, _held.clear)
+        timer.daemon = True
+        _release.append(timer)
+        timer.start()
 
 
 def held(operator: str, key: Hashable, make: Callable[[], Any]) -> Any:
