@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
@@ -70,11 +71,16 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple:
     return at, at.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
-def discard(spark: SparkSession, path: str) -> bool:
-    """Delete a file or folder within a :func:`work_dir` of this process; any other stays and gives False."""
-    at, fs = hadoop_path(spark, path)
-    full = fs.makeQualified(at).toString()
-    if not any(full == folder or full.startswith(f"{folder}/") for folder in _MADE):
-        return False
-    fs.delete(at, True)
-    return True
+def discard(spark: SparkSession, paths: Iterable[str]) -> bool:
+    """Delete files or folders within a :func:`work_dir` of this process; any others stay and give False."""
+    new, conf = spark._jvm.org.apache.hadoop.fs.Path, spark._jsc.hadoopConfiguration()
+    fs, own = None, True
+    for path in paths:
+        at = new(path)
+        fs = fs or at.getFileSystem(conf)
+        full = fs.makeQualified(at).toString()
+        if any(full == folder or full.startswith(f"{folder}/") for folder in _MADE):
+            fs.delete(at, True)
+        else:
+            own = False
+    return own

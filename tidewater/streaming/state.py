@@ -64,8 +64,7 @@ def merge_state_batch(
     merged.select(key, "new.*", _bucket(key)).repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{path}/version={batch_id}")
     # the version before this one stays for a replay of this batch; those before it are done with
     for bucket in newest:
-        for version in older[bucket][:-1]:
-            discard(spark, f"{path}/version={version}/bucket={bucket}")
+        discard(spark, [f"{path}/version={version}/bucket={bucket}" for version in older[bucket][:-1]])
     return merged
 
 

@@ -52,8 +52,7 @@ def add_totals(spark: SparkSession, added: DataFrame, path: str, batch_id: int)
     both = [added, *[spark.read.parquet(f"{path}/version={v}").select(*added.columns) for v in older[-1:]]]
     sums = [F.sum(c).alias(c) for c in _COUNTS] + [F.sum(f"sum_{c}").cast(t).alias(f"sum_{c}") for c, t in SUMS.items()]
     reduce(DataFrame.unionByName, both).groupBy(GROUP).agg(*sums).write.mode("overwrite").parquet(f"{path}/version={batch_id}")
-    for version in older[:-1]:
-        discard(spark, f"{path}/version={version}")
+    discard(spark, [f"{path}/version={version}" for version in older[:-1]])
 
 
 def read_totals(spark: SparkSession, path: str) -> DataFrame:
