@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from tidewater.plans import education_jobs, landing_jobs, topic_jobs
+from tidewater.plans import education_copies, education_jobs, landing_jobs, topic_jobs
 from tidewater.plans.reference_sql import REFERENCE_SQL
 
 JOBS = {
@@ -16,6 +16,8 @@ JOBS = {
     "table_scan": education_jobs.table_scan,
     "table_replace": education_jobs.table_replace,
     "tombstones": education_jobs.tombstones,
+    "education_csv_export": education_copies.education_csv_export,
+    "replica_range_sync": education_copies.replica_range_sync,
     "topic_offsets_report": topic_jobs.topic_offsets_report,
     "split_wire_frame": topic_jobs.split_wire_frame,
     "redelivery_dedup": topic_jobs.redelivery_dedup,

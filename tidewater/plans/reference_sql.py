@@ -3,6 +3,7 @@
 Each statement lives beside its job's code; this module only gathers them.
 """
 
+from tidewater.plans import education_copies as R
 from tidewater.plans import education_jobs as E
 from tidewater.plans import landing_jobs as L
 from tidewater.plans import topic_jobs as T
@@ -13,6 +14,8 @@ REFERENCE_SQL = {
     "table_scan": E.STORED_TABLE_SQL,
     "table_replace": E.LAST_WRITTEN_CAPTURE_SQL,
     "tombstones": E.DIFF_EVENTS_WITH_TOMBSTONES_SQL,
+    "education_csv_export": R.CAPTURES_WITHOUT_NULL_TOKENS_SQL,
+    "replica_range_sync": R.DIFFERING_RANGES_SQL,
     "topic_offsets_report": T.OFFSETS_PER_PARTITION_SQL,
     "split_wire_frame": T.WIRE_FRAME_PARTS_SQL,
     "redelivery_dedup": T.FIRST_POSITION_PER_MESSAGE_SQL,
