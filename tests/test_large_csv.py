@@ -23,7 +23,7 @@ def test_quotes_open_at_the_end_of_a_line():
 def test_any_cut_gives_the_records_of_the_whole_text(spark, tmp_path, seed):
     # made-up text in which quotes, separators and line breaks stand in any order
     draw = random.Random(seed)
-    text = "a,b\n" + "".join(draw.choices(['"', '""', ",", "\n", "\r\n", "é", "word", " ", '","', '"\n', "﻿", "\r"], [3, 1, 4, 3, 1, 2, 4, 1, 2, 2, 1, 1], k=400))
+    text = "a,b\n" + "".join(draw.choices(['"', '""', ",", "\n", "\r\n", "é", "word", " ", '","', '"\n', "\ufeff", "\r"], [3, 1, 4, 3, 1, 2, 4, 1, 2, 2, 1, 1], k=400))
     text = text.rstrip("\r\n") + "."
     (tmp_path / "f.csv").write_bytes(text.encode())
     got = csv_records(spark, str(tmp_path / "f.csv"), part_bytes=23).orderBy("part", "no").collect()
@@ -32,7 +32,7 @@ def test_any_cut_gives_the_records_of_the_whole_text(spark, tmp_path, seed):
 
 def test_long_fields_run_through_many_parts(spark, tmp_path):
     rows = [["k", "v"], ["1", "x\n" * 60 + '"'], ["2", "y"], ["3", "\n" * 90], ["4", ""]]
-    text = "﻿" + "".join(",".join('"' + f.replace('"', '""') + '"' for f in r) + "\r\n" for r in rows)
+    text = "\ufeff" + "".join(",".join('"' + f.replace('"', '""') + '"' for f in r) + "\r\n" for r in rows)
     (tmp_path / "f.csv").write_bytes(text.encode())
     found = csv_records(spark, str(tmp_path / "f.csv"), part_bytes=23)
     assert [r.fields for r in found.orderBy("part", "no").collect()] == rows
